@@ -120,6 +120,11 @@ def silver_sales(spark, root):
     return _store(spark, root, "silver", "silver_vendas", df, df.columns, warehouse.SILVER_PARTITIONS)
 
 
+def silver_customers(spark, root):
+    df = layers.silver_customers(layers.bronze_customers(_customers(spark, root)))
+    return _store(spark, root, "silver", "silver_clientes", df, df.columns)
+
+
 def silver_products(spark, root):
     df = layers.silver_products(layers.bronze_products(_products(spark, root)))
     return _store(spark, root, "silver", "silver_produtos", df, df.columns)

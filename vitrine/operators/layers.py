@@ -119,6 +119,8 @@ SELECT id_venda, data_venda, id_cliente, id_produto, canal_venda, quantidade,
 FROM vendas
 """
 
+SILVER_CUSTOMERS_SQL = "SELECT id_cliente, nome_cliente, estado, pais, data_cadastro FROM clientes"
+
 SILVER_PRODUCTS_SQL = """
 SELECT id_produto, nome_produto, categoria, marca, preco_atual, data_criacao,
        CASE WHEN preco_atual > 1000 THEN 'PREMIUM' WHEN preco_atual > 500 THEN 'MEDIO' ELSE 'BASICO' END AS faixa_preco
