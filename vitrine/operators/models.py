@@ -24,12 +24,20 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.sources.storage import shared_root
+
 CHURN_FEATURES = ("recencia_dias", "frequencia", "log_valor", "antiguidade_dias", "dias_ativos", "log_ticket")
 
 
+def _fixed(df: DataFrame) -> DataFrame:
+    """Materialise a per-buyer or per-day table once; iterative fits then read it, not the sales."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _last_sale_date(silver: DataFrame) -> date | None:
     return silver.agg(F.max("data_venda_date")).first()[0]
 
@@ -74,7 +82,7 @@ def churn_training_set(silver: DataFrame, horizon: int = 90) -> tuple[DataFrame,
     labelled = feats.join(later, "id_cliente", "left").withColumn(
         "label", F.when(F.col("_voltou").isNull(), 1.0).otherwise(0.0)
     )
-    return labelled.drop("_voltou"), last
+    return _fixed(labelled.drop("_voltou")), last
 
 
 def churn_pipeline() -> Pipeline:
@@ -91,7 +99,7 @@ def customer_churn_model(silver: DataFrame, horizon: int = 90) -> DataFrame:
     """Probability that each buyer makes no purchase in the `horizon` days after the last sale date."""
     training, last = churn_training_set(silver, horizon)
     model = churn_pipeline().fit(training)
-    current = buyer_features(silver, last)
+    current = _fixed(buyer_features(silver, last))
     scored = model.transform(current)
     return scored.select(
         "id_cliente",
@@ -103,9 +111,12 @@ def customer_churn_model(silver: DataFrame, horizon: int = 90) -> DataFrame:
 
 
 def customer_clusters(silver: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 100) -> DataFrame:
-    """k-means clusters of buyers on log recency, frequency and value; centres ranked by value."""
+    """k-means clusters of buyers on log recency, frequency and value, numbered by mean value.
+
+    The relabelling window runs over the k cluster rows only.
+    """
     last = _last_sale_date(silver)
-    feats = buyer_features(silver, last).select(
+    feats = _fixed(buyer_features(silver, last)).select(
         "id_cliente",
         "recencia_dias",
         "frequencia",
@@ -122,7 +133,12 @@ def customer_clusters(silver: DataFrame, k: int = 4, seed: int = 7, max_iter: in
         ]
     )
     assigned = pipeline.fit(feats).transform(feats)
-    return assigned.select("id_cliente", "recencia_dias", "frequencia", "valor", F.col("cluster").cast("int"))
+    # Relabel clusters 0..k-1 by ascending mean value, so labels read the same across refits.
+    order = assigned.groupBy("cluster").agg(F.avg("valor").alias("_v"))
+    labels = order.select("cluster", (F.rank().over(Window.orderBy("_v", "cluster")) - 1).cast("int").alias("_rotulo"))
+    return assigned.join(F.broadcast(labels), "cluster").select(
+        "id_cliente", "recencia_dias", "frequencia", "valor", F.col("_rotulo").alias("cluster")
+    )
 
 
 def _calendar_features(day_col: str, origin: date) -> list:
@@ -145,7 +161,7 @@ def daily_revenue_forecast(silver: DataFrame, horizon: int = 90) -> DataFrame:
     )
     bounds = daily.agg(F.min("data"), F.max("data")).first()
     origin, last = bounds[0], bounds[1]
-    train = daily.select("data", "label", *_calendar_features("data", origin))
+    train = _fixed(daily.select("data", "label", *_calendar_features("data", origin)))
     future = (
         daily.agg(F.max("data").alias("_last"))
         .select(F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("data"))

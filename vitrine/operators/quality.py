@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.money import raw_revenue, round_money
-from vitrine.schemas import SALES
+from vitrine.schemas import RAW_SCHEMAS, SALES
 
 
 def dedupe_sales(sales: DataFrame) -> DataFrame:
@@ -146,41 +146,49 @@ def split_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values and extremes (as text) of every column of every table.
 
-    One aggregation pass per table computes all columns at once.
+    Per table, one pass computes row, non-null, min and max for all columns at once. A
+    second pass counts distinct values from a long (column, value text) table: each map
+    task de-duplicates its pairs before the shuffle, so it never multiplies the aggregation
+    buffers by the number of columns the way one wide distinct aggregation would. The text
+    form is exact for every declared type (integers, decimals at fixed scale, text, times).
     """
     out = None
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_linhas")]
-        for c in df.columns:
-            aggs += [
-                F.count(F.col(c)).alias(f"n_{c}"),
-                F.count_distinct(F.col(c)).alias(f"d_{c}"),
-                F.min(F.col(c)).cast("string").alias(f"lo_{c}"),
-                F.max(F.col(c)).cast("string").alias(f"hi_{c}"),
-            ]
-        wide = df.agg(*aggs)
-        per_column = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("coluna"),
-                        F.col(f"n_{c}").alias("filled"),
-                        F.col(f"d_{c}").alias("distintos"),
-                        F.col(f"lo_{c}").alias("minimo"),
-                        F.col(f"hi_{c}").alias("maximo"),
-                    )
-                    for c in df.columns
-                ]
-            )
-        ).alias("p")
-        rows = wide.select(F.col("_linhas"), per_column).select(
+        cols = df.columns
+        extremes = df.agg(
+            F.count(F.lit(1)).alias("_linhas"),
+            *[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)],
+            *[F.min(F.col(c)).cast("string").alias(f"lo{i}") for i, c in enumerate(cols)],
+            *[F.max(F.col(c)).cast("string").alias(f"hi{i}") for i, c in enumerate(cols)],
+        )
+        per_column = extremes.select(
+            "_linhas",
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(c).alias("coluna"),
+                            F.col(f"n{i}").alias("filled"),
+                            F.col(f"lo{i}").alias("minimo"),
+                            F.col(f"hi{i}").alias("maximo"),
+                        )
+                        for i, c in enumerate(cols)
+                    ]
+                )
+            ).alias("p"),
+        ).select("_linhas", "p.*")
+        values = df.select(
+            F.explode(F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).cast("string").alias("v")) for c in cols])).alias("p")
+        ).select("p.coluna", "p.v")
+        distinct = values.groupBy("coluna").agg(F.count_distinct("v").alias("distintos"))
+        rows = per_column.join(distinct, "coluna", "left").select(
             F.lit(name).alias("tabela"),
-            F.col("p.coluna").alias("coluna"),
+            "coluna",
             F.col("_linhas").cast("bigint").alias("linhas"),
-            (F.col("_linhas") - F.col("p.filled")).cast("bigint").alias("nulos"),
-            F.col("p.distintos").cast("bigint").alias("distintos"),
-            F.col("p.minimo").alias("minimo"),
-            F.col("p.maximo").alias("maximo"),
+            (F.col("_linhas") - F.col("filled")).cast("bigint").alias("nulos"),
+            F.coalesce(F.col("distintos"), F.lit(0)).cast("bigint").alias("distintos"),
+            "minimo",
+            "maximo",
         )
         out = rows if out is None else out.unionByName(rows)
     return out
@@ -242,3 +250,19 @@ SELECT id_cliente, MIN(data_cadastro) AS data_cadastro FROM clientes
 WHERE id_cliente NOT IN (SELECT id_cliente FROM vendas WHERE id_cliente IS NOT NULL)
 GROUP BY id_cliente
 """
+
+
+def _profile_sql() -> str:
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for c in schema.fieldNames():
+            parts.append(
+                f"SELECT '{table}' AS tabela, '{c}' AS coluna, COUNT(*) AS linhas, COUNT(*) - COUNT({c}) AS nulos, "
+                f"COUNT(DISTINCT {c}) AS distintos, CAST(MIN({c}) AS VARCHAR) AS minimo, "
+                f"CAST(MAX({c}) AS VARCHAR) AS maximo FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# One SELECT per declared column of the four raw tables.
+COLUMN_PROFILE_SQL = _profile_sql()
