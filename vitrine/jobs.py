@@ -334,7 +334,12 @@ def column_profile(spark, root):
 def quarantine_invalid_sales(spark, root):
     """Write the clean and quarantined sales tables; return the quarantined rows."""
     w = warehouse_for(spark, root)
-    clean, quarantined = quality.split_sales(_sales(spark, root), _customers(spark, root), _products(spark, root))
+    shared_root(spark)
+    classified = quality.classify_sales(_sales(spark, root), _customers(spark, root), _products(spark, root))
+    # Both tables are cut from one classification, so the membership joins run once.
+    fixed = classified.checkpoint(eager=True)
+    clean = fixed.where(F.size("motivos") == 0).drop("motivos")
+    quarantined = fixed.where(F.size("motivos") > 0)
     w.write(clean, "silver", "vendas_validas")
     w.write(quarantined, "silver", "vendas_quarentena")
     return w.table("silver", "vendas_quarentena")

@@ -194,3 +194,22 @@ FROM preco_competidores c LEFT JOIN k ON c.id_produto = k.id_produto, n
 WHERE c.nome_concorrente IS NOT NULL
 GROUP BY c.nome_concorrente
 """
+
+COMPETITOR_PRICE_OUTLIERS_SQL = """
+WITH p AS (SELECT * FROM preco_competidores WHERE preco_concorrente IS NOT NULL),
+s AS (SELECT id_produto, AVG(CAST(preco_concorrente AS DOUBLE)) AS media,
+             STDDEV_POP(CAST(preco_concorrente AS DOUBLE)) AS desvio FROM p GROUP BY 1)
+SELECT p.id_produto, p.nome_concorrente, p.data_coleta, p.preco_concorrente, s.media, s.desvio,
+       (CAST(p.preco_concorrente AS DOUBLE) - s.media) / s.desvio AS z
+FROM p JOIN s USING (id_produto)
+WHERE s.desvio > 0 AND abs(CAST(p.preco_concorrente AS DOUBLE) - s.media) > 3 * s.desvio
+"""
+
+PRICE_ELASTICITY_BY_PRODUCT_SQL = """
+WITH r AS (SELECT id_produto, quantidade, preco_unitario, ln(CAST(quantidade AS DOUBLE)) AS y,
+                  ln(CAST(preco_unitario AS DOUBLE)) AS x
+           FROM vendas WHERE quantidade > 0 AND preco_unitario > 0)
+SELECT id_produto, COUNT(*) AS pontos, regr_slope(y, x) AS elasticidade, regr_intercept(y, x) AS intercepto,
+       CASE WHEN MIN(quantidade) = MAX(quantidade) THEN NULL ELSE regr_r2(y, x) END AS r2
+FROM r GROUP BY 1 HAVING COUNT(DISTINCT preco_unitario) >= 2
+"""

@@ -264,5 +264,18 @@ def _profile_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+QUARANTINE_INVALID_SALES_SQL = """
+WITH r AS (
+  SELECT v.*, list_filter([
+      CASE WHEN data_venda IS NULL THEN 'data_nula' END,
+      CASE WHEN quantidade IS NULL OR quantidade <= 0 THEN 'quantidade_invalida' END,
+      CASE WHEN preco_unitario IS NULL OR preco_unitario < 0 THEN 'preco_invalido' END,
+      CASE WHEN id_cliente IS NULL OR id_cliente NOT IN (SELECT id_cliente FROM clientes) THEN 'cliente_desconhecido' END,
+      CASE WHEN id_produto IS NULL OR id_produto NOT IN (SELECT id_produto FROM produtos) THEN 'produto_desconhecido' END
+    ], lambda x: x IS NOT NULL) AS motivos
+  FROM vendas v)
+SELECT * FROM r WHERE len(motivos) > 0
+"""
+
 # One SELECT per declared column of the four raw tables.
 COLUMN_PROFILE_SQL = _profile_sql()
