@@ -99,3 +99,34 @@ def test_percentile_join_counts_repeated_products(spark):
     products = spark.createDataFrame([(7, "x", "c", "m", D("1"), t), (7, "x", "c", "m", D("1"), t)], PRODUCTS)
     row = approximate.approx_revenue_percentiles_by_category(layers.silver_sales(sales), products).first()
     assert row.linhas == 2 and row.p50 == D("5.00")
+
+
+def test_similar_products_guarantees_against_exact_jaccard(spark):
+    # Made-up buyer sets: families of products drawn from shared pools, sizes 5 to 3000,
+    # plus one buyer (id 0) who bought everything, like a walk-in account.
+    rnd = random.Random(23)
+    sets = {}
+    pid = 1
+    for size in (5, 8, 20, 60, 300, 1500, 3000):
+        for _ in range(6):
+            pool = rnd.sample(range(1, 200000), size * 2)
+            base = set(pool[:size])
+            for overlap in (1.0, 0.9, 0.75, 0.55, 0.3):
+                keep = set(rnd.sample(sorted(base), max(1, int(size * overlap))))
+                extra = set(pool[size : size + size - len(keep)])
+                sets[pid] = keep | extra | {0}
+                pid += 1
+    t = datetime(2024, 1, 1)
+    rows = [(i, t, b, p, "app", 1, D("1")) for i, (p, b) in enumerate((p, b) for p, bs in sets.items() for b in bs)]
+    sales = spark.createDataFrame(rows, SALES)
+    got = {(r.id_a, r.id_b): r.jaccard_aprox for r in approximate.similar_products_approx(sales).collect()}
+    ids = sorted(sets)
+    for i, a in enumerate(ids):
+        for b in ids[i + 1 :]:
+            j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            if j >= 0.6:
+                assert (a, b) in got, (a, b, j)
+            if j < 0.4:
+                assert (a, b) not in got, (a, b, j)
+            if (a, b) in got:
+                assert abs(got[(a, b)] - j) <= 0.1, (a, b, j, got[(a, b)])
