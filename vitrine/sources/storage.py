@@ -1,8 +1,9 @@
 """Where jobs keep what they write: checkpoints, warehouse tables and stream progress.
 
 On a cluster the shared folder is `spark.checkpoint.dir`, which every executor can reach.
-Jobs read it from the session. Only when it is unset (a laptop or a test run) does
-`shared_root` fall back to a fresh local folder and register it as the checkpoint folder.
+Jobs read it from the session. Only when it is unset and Spark runs on this machine alone
+(`local[...]`) does `shared_root` take a fresh local folder and register it as the
+checkpoint folder; on a cluster an unset folder is an error.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -28,9 +29,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for this session's outputs, set up locally only when unset."""
+    """The shared folder for this session's outputs, set up locally only on a single machine."""
     current = checkpoint_dir(spark)
     if current is None:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"spark.checkpoint.dir must name a folder that all machines of {master} share")
         local = tempfile.mkdtemp(prefix="vitrine-")
         spark.sparkContext.setCheckpointDir(local)
         current = spark.sparkContext.getCheckpointDir() or local
@@ -43,6 +47,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{tag}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once to a new folder under the shared root and return it read back from there.
+
+    This cuts the lineage: later steps, and retries after a lost executor, start from the files.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def namespace_for(source: str) -> str:
     """A stable catalog-safe tag for a source folder, so runs on one folder replace each other."""
     return "w" + uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip("/")).hex[:10]
