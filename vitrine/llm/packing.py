@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.tokens import encoder, tokenizer_file
+from vitrine.llm.words import text_slices
 from vitrine.sources.storage import stored
 
 CAPACITY = 1024
@@ -35,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in batches:
-            for part in encode.slices(batch):
+            for part in text_slices(batch):
                 offsets, ids = encode.encode(part["text"])
                 rows, numbers, starts, lengths, sums, kept = [], [], [], [], [], []
                 for row, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.tokens import encoder, tokenizer_file
+from vitrine.llm.words import text_slices
 from vitrine.sources.storage import scratch_path
 
 OPTIONS = {
@@ -38,7 +39,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, start = encoder(tokenizer), 0
         for batch in batches:
-            for part in known.slices(batch):
+            for part in text_slices(batch):
                 offsets, ids = known.encode(part["text"])
                 closed = np.insert(ids, offsets[1:], np.uint32(end_id)).astype(np.int32)
                 edges = offsets + np.arange(len(offsets))

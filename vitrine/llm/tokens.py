@@ -16,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 REMEMBERED = 600_000
-SLICE_BYTES = 8 << 20
 _OTHER_SPACE = r"[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _IS_LETTER = np.isin(np.arange(256), [*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"])
@@ -43,14 +42,6 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def slices(self, batch: pa.RecordBatch, column: str = "text"):
-        """The batch in parts of about SLICE_BYTES of text, so that long texts don't add up."""
-        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
-        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else []
-        for a, b in zip(edges[:-1], edges[1:]):
-            yield batch.slice(a, b - a)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Row offsets and the flat token ids (32-bit) of the texts; null counts as empty."""
         offsets, pieces = _pieces(pc.fill_null(texts, ""))

@@ -7,15 +7,27 @@ no Python code runs per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+SLICE_BYTES = 8 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about SLICE_BYTES of text, so that long texts don't add up."""
+    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else []
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield batch.slice(a, b - a)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values so that their order and low bits look random."""
     x = x ^ (x >> np.uint64(30))
