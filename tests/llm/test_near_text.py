@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 
 import pytest
 
 from tests.llm.test_vectors import reachable
-from vitrine.llm import near_text
+from vitrine.llm import near_text, passages
 
 
 def made_up_texts(seed: int = 1) -> list[tuple[int, str | None]]:
@@ -56,3 +55,23 @@ def test_without_near_duplicates(spark):
     left = near_text.without_near_duplicates(docs)
     assert left.columns == docs.columns and left.count() == 3
     assert near_text.without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_repeated_passages(spark):
+    rows = [(i, t) for i, t in made_up_texts(2)]
+    first, words = {}, {i: words_of(t) for i, t in rows}
+    for i in sorted(words):
+        for k in range(len(words[i]) - 49):
+            first.setdefault(tuple(words[i][k : k + 50]), i)
+    expected = []
+    for i in sorted(words):
+        gone = set()
+        for k in range(len(words[i]) - 49):
+            if first[tuple(words[i][k : k + 50])] < i:
+                gone.update(range(k, k + 50))
+        left = " ".join(w for k, w in enumerate(words[i]) if k not in gone)
+        expected.append((i, len(words[i]), len(gone), left))
+    assert sum(x[2] for x in expected) > 1000
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in passages.without_repeated_passages(docs).collect()) == expected
+    assert passages.without_repeated_passages(docs.limit(0)).count() == 0
