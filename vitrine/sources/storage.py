@@ -15,6 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+_RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder, or None when none is configured."""
     sc = spark.sparkContext
@@ -50,10 +53,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` once to a new folder under the shared root and return it read back from there.
 
-    This cuts the lineage: later steps, and retries after a lost executor, start from the files.
+    This cuts the lineage: later steps, and retries after a lost executor, start from the files. The
+    shuffle files behind `df` are given up once it is written.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_RELEASE, "false")
+    conf.set(_RELEASE, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_RELEASE, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
