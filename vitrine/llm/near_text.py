@@ -85,7 +85,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     sizes = stored(sizes.withColumn("centre", F.when(F.col("n") > LONG_LIST, F.col("centre"))), "lists")
     stars = lists.join(sizes.where("centre is not null"), "value").where("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
     first = _confirmed(stars, sets, percent)
-    second = _confirmed(_pairs(index, sizes, connected_components(first)), sets, percent)
+    second = _confirmed(_pairs(index, sizes, connected_components(first), percent / 100), sets, percent)
 
     found = connected_components(first.unionByName(second))
     reps = groups.join(found.withColumnRenamed("id", "rep"), "rep", "left").select(*same, F.coalesce("component_id", "rep").alias("component_id"))
@@ -104,6 +104,18 @@ def _least_shared(similarity: float) -> Column:
     return F.when(n <= SKETCH, F.ceil(n * similarity - 1e-9)).otherwise(F.floor(SKETCH * similarity - SPREAD * spread)).cast("int")
 
 
+def _shared_in_pair(similarity: float) -> Column:
+    """How many sketch values the texts a and b share at least if they are similar enough.
+
+    The larger set's part in the intersection follows from both sizes. If its sketch is only a sample, that
+    part is taken lower by `SPREAD` standard deviations.
+    """
+    larger, smaller = F.greatest("a.n_shingles", "b.n_shingles"), F.least("a.n_shingles", "b.n_shingles")
+    part = F.least(F.lit(1.0), similarity / (1 + similarity) * (1 + smaller / larger))
+    held = F.least(larger, F.lit(SKETCH))
+    return held * part - SPREAD * F.sqrt(held * part * (1 - part) * (1 - held / larger)) - 1e-6
+
+
 def _index(reps: DataFrame, similarity: float) -> DataFrame:
     """Sketch values that texts share, from the rarest on, and how many of them are indexed.
 
@@ -128,7 +140,7 @@ def _index(reps: DataFrame, similarity: float) -> DataFrame:
     return stored(index.where("indexed > 0"), "index")
 
 
-def _pairs(index: DataFrame, sizes: DataFrame, connected: DataFrame) -> DataFrame:
+def _pairs(index: DataFrame, sizes: DataFrame, connected: DataFrame, similarity: float) -> DataFrame:
     """Pairs of a list that are not connected yet and whose sketches overlap enough, each pair once."""
     known = index.join(connected, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
     entries = known.select("id", "component", "n_shingles", "least", "values", F.explode(F.slice("values", F.lit(1), F.col("indexed"))).alias("value"))
@@ -140,8 +152,8 @@ def _pairs(index: DataFrame, sizes: DataFrame, connected: DataFrame) -> DataFram
         (F.col("a.value") == F.col("b.value"))
         & (F.col("a.component") != F.col("b.component"))
         & (~F.col("b.apart") | (F.col("a.id") < F.col("b.id")))
-        & (F.greatest("a.least", "b.least") <= F.least(F.size("a.values"), F.size("b.values")))
-        & (F.size(both) >= F.greatest("a.least", "b.least"))
+        & (_shared_in_pair(similarity) <= F.least(F.size("a.values"), F.size("b.values")))
+        & (F.size(both) >= _shared_in_pair(similarity))
         & (F.get(both, F.lit(0)) == F.col("a.value"))
     )
     return a.join(b, meet).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
