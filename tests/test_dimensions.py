@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 import pyarrow.parquet as pq
 
@@ -21,15 +20,15 @@ def _last_by_row_order(path, key):
     return last
 
 
-def test_merge_keeps_last_row_and_is_idempotent(spark, data_root):
+def test_merge_keeps_last_row_and_is_idempotent(spark, data_root, scratch):
     root = os.path.join(data_root, "odd")
     cols = RAW_SCHEMAS["clientes"].fieldNames()
     rows = dimensions.with_arrival(read_raw_table(spark, root, "clientes"))
-    table = f"dim_test_{uuid.uuid4().hex[:8]}"
-    upsert_latest(spark, table, rows, "id_cliente", cols, buckets=4)
-    first = sorted(tuple(r) for r in current_rows(spark, table, cols).collect())
-    upsert_latest(spark, table, rows, "id_cliente", cols, buckets=4)
-    second = sorted(tuple(r) for r in current_rows(spark, table, cols).collect())
+    table = f"{scratch}/dimension"
+    upsert_latest(spark, table, rows, "id_cliente", cols)
+    first = sorted(tuple(r) for r in current_rows(spark, table, "id_cliente", cols).collect())
+    upsert_latest(spark, table, rows, "id_cliente", cols)
+    second = sorted(tuple(r) for r in current_rows(spark, table, "id_cliente", cols).collect())
     assert first == second
     expected = _last_by_row_order(f"{root}/clientes.parquet", "id_cliente")
     assert len(first) == len(expected)
@@ -38,16 +37,16 @@ def test_merge_keeps_last_row_and_is_idempotent(spark, data_root):
         assert got[k] == tuple(row[c] for c in cols)
 
 
-def test_batches_in_any_order_give_the_same_table(spark, data_root):
+def test_batches_in_any_order_give_the_same_table(spark, data_root, scratch):
     root = os.path.join(data_root, "odd")
     cols = RAW_SCHEMAS["produtos"].fieldNames()
     rows = dimensions.with_arrival(read_raw_table(spark, root, "produtos"))
     late = rows.where("_arrival.row_index >= 200")
     early = rows.where("_arrival.row_index < 200")
-    table = f"cat_test_{uuid.uuid4().hex[:8]}"
+    table = f"{scratch}/catalogue"
     upsert_latest(spark, table, late, "id_produto", cols)
     upsert_latest(spark, table, early, "id_produto", cols)
-    got = {r[0]: tuple(r) for r in current_rows(spark, table, cols).collect()}
+    got = {r[0]: tuple(r) for r in current_rows(spark, table, "id_produto", cols).collect()}
     expected = _last_by_row_order(f"{root}/produtos.parquet", "id_produto")
     assert got == {k: tuple(v[c] for c in cols) for k, v in expected.items()}
 

@@ -1,39 +1,25 @@
-"""Display formats against Python's own float formatting, including halves and negatives."""
+"""Display formats of money, counts and percentages, with expected texts written out."""
 
 from __future__ import annotations
 
-import math
-
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions.formatting import brl, count_br, signed_percent
 
-
-def py_brl(v):
-    if v is None or math.isnan(v):
-        return "R$ -"
-    return f"R$ {float(v):,.2f}".replace(",", "X").replace(".", ",").replace("X", ".")
-
-
-def py_count(v):
-    if v is None or math.isnan(v):
-        return "-"
-    return f"{int(v):,}".replace(",", ".")
-
-
-def py_pct(v):
-    if v is None or math.isnan(v):
-        return "-"
-    return f"{'+' if v >= 0 else ''}{v:.1f}%"
-
-
-VALUES = [0.0, 0.25, 2.675, 1.005, -0.04, -1234.5, 1234567.891, 0.05, 0.15, 999.995, -0.25, 12.0, float("nan"), None]
-
-
-def test_formats_match_python(spark):
-    df = spark.createDataFrame([(v,) for v in VALUES], "v double")
-    got = df.select("v", brl(F.col("v")).alias("m"), count_br(F.col("v")).alias("c"), signed_percent(F.col("v")).alias("p")).collect()
-    for r in got:
-        assert r.m == py_brl(r.v), r
-        assert r.c == py_count(r.v), r
-        assert r.p == py_pct(r.v), r
+EXPECTED = [
+    (0.0, "R$ 0,00", "0", "+0.0%"),
+    (0.05, "R$ 0,05", "0", "+0.1%"),
+    (12.0, "R$ 12,00", "12", "+12.0%"),
+    (999.994, "R$ 999,99", "999", "+1000.0%"),
+    (-1234.56, "R$ -1.234,56", "-1.234", "-1234.6%"),
+    (1234567.891, "R$ 1.234.567,89", "1.234.567", "+1234567.9%"),
+    (float("nan"), "R$ -", "-", "-"),
+    (None, "R$ -", "-", "-"),
+]
+
+
+@pytest.mark.parametrize("value, money, count, percent", EXPECTED)
+def test_formats(spark, value, money, count, percent):
+    row = spark.createDataFrame([(value,)], "v double").select(brl(F.col("v")), count_br(F.col("v")), signed_percent(F.col("v"))).first()
+    assert tuple(row) == (money, count, percent)

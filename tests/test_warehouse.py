@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from vitrine.operators import layers, marts
+from vitrine.operators.models import customer_churn_model
 from vitrine.plans import warehouse as wh
 from vitrine.sources.lake import list_lake_files, read_raw_table
 
@@ -46,7 +50,6 @@ def test_partial_refresh_leaves_other_tables(spark, data_root, scratch):
     w = _warehouse(spark, scratch, "part_")
     wh.ingest_lake_tables(w, root)
     wh.refresh_warehouse(w)
-    pricing = w.spark.catalog.getTable(w.name("gold_pricing", "precos_competitividade"))
     files_before = sorted(w.table("gold_pricing", "precos_competitividade").inputFiles())
     report = wh.refresh_customer_mart(w, vip=1000, top_tier=500).collect()
     assert {r.tabela for r in report} == {
@@ -57,7 +60,6 @@ def test_partial_refresh_leaves_other_tables(spark, data_root, scratch):
         "clientes_segmentacao",
     }
     assert sorted(w.table("gold_pricing", "precos_competitividade").inputFiles()) == files_before
-    assert pricing.name == "precos_competitividade"
     segments = {r.segmento_cliente for r in w.table("gold_cs", "clientes_segmentacao").collect()}
     assert "VIP" in segments
 
@@ -69,3 +71,33 @@ def test_list_lake_files(spark, data_root):
         assert sum(1 for p in paths if p.endswith(f"/{name}.parquet")) == 1
     uri = "file://" + root
     assert all(r.path.startswith(uri + "/") for r in list_lake_files(spark, uri).collect())
+
+
+def test_stopped_rebuild_keeps_the_table_and_a_new_catalog_finds_it(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
+    w = _warehouse(spark, scratch, "stop_")
+    wh.ingest_lake_tables(w, root, ("produtos",))
+    rows = w.table("raw", "produtos").count()
+    broken = read_raw_table(spark, root, "produtos").withColumn("marca", F.raise_error(F.lit("stopped half way")))
+    with pytest.raises(Exception, match="stopped half way"):
+        w.write(broken, "raw", "produtos")
+    assert w.table("raw", "produtos").count() == rows
+    spark.sql(f"DROP VIEW {w.name('raw', 'produtos')}")  # as in a session whose catalog does not last
+    assert _warehouse(spark, scratch, "stop_").table("raw", "produtos").count() == rows
+    assert {r.tabela: r.confere for r in wh.ingest_lake_tables(w, root, ("produtos",)).collect()} == {"produtos": True}
+
+
+def test_churn_model_after_a_load(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
+    wh.ingest_lake_tables(_warehouse(spark, scratch, "churn_"), root)
+    silver = layers.silver_sales(read_raw_table(spark, root, "vendas"))
+    scores = [r.prob_churn for r in customer_churn_model(silver).collect()]
+    assert scores and all(0 <= p <= 1 for p in scores) and len(set(scores)) > 10
+    assert customer_churn_model(silver.limit(0)).count() == 0
+
+
+def test_refresh_of_one_layer(spark, data_root, scratch):
+    w = _warehouse(spark, scratch, "layer_")
+    wh.ingest_lake_tables(w, os.path.join(data_root, "sf0.001"))
+    reports = {layer: {r.tabela for r in wh.refresh_layer(w, layer).collect()} for layer in ("bronze", "silver", "gold")}
+    assert [len(r) for r in reports.values()] == [4, 4, 4]

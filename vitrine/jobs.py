@@ -5,15 +5,13 @@ Every job reads `vendas`, `clientes`, `produtos` and `preco_competidores` from
 them first and return what they wrote, read back). Parameters keep the dashboard's
 defaults; call the operators in `vitrine.operators` directly for other values.
 
-Jobs that store tables use a warehouse under the session's shared checkpoint folder,
+Jobs that store tables use a warehouse under the session's `spark.sql.warehouse.dir`,
 with databases prefixed by a tag of the lake folder, so rerunning a job on the same
 folder replaces its earlier tables.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +33,7 @@ from vitrine.plans import dashboards, warehouse
 from vitrine.plans.upsert import current_rows, upsert_latest
 from vitrine.schemas import RAW_SCHEMAS
 from vitrine.sources import lake
-from vitrine.sources.storage import namespace_for, shared_root
+from vitrine.sources.storage import durable_root, namespace_for, stored
 
 
 def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -75,8 +73,8 @@ def _pricing(spark, root):
 
 
 def warehouse_for(spark: SparkSession, root: str) -> warehouse.Warehouse:
-    """The warehouse of a lake folder, under the session's shared folder."""
-    return warehouse.Warehouse(spark, f"{shared_root(spark)}/warehouse", prefix=namespace_for(root) + "_").create()
+    """The warehouse of a lake folder, under the session's warehouse folder, which outlasts the session."""
+    return warehouse.Warehouse(spark, f"{durable_root(spark)}/vitrine", prefix=namespace_for(root) + "_").create()
 
 
 # Sources and loading.
@@ -87,7 +85,7 @@ def list_lake_files(spark, root):
 
 
 def describe_columns(spark, root):
-    return lake.describe_columns(spark, {n: _raw(spark, root, n) for n in RAW_SCHEMAS})
+    return lake.describe_columns(spark, {n: lake.read_parquet(spark, lake.table_path(root, n)) for n in RAW_SCHEMAS})
 
 
 def ingest_lake_tables(spark, root):
@@ -334,10 +332,9 @@ def column_profile(spark, root):
 def quarantine_invalid_sales(spark, root):
     """Write the clean and quarantined sales tables; return the quarantined rows."""
     w = warehouse_for(spark, root)
-    shared_root(spark)
     classified = quality.classify_sales(_sales(spark, root), _customers(spark, root), _products(spark, root))
     # Both tables are cut from one classification, so the membership joins run once.
-    fixed = classified.checkpoint(eager=True)
+    fixed = stored(classified, "classified_sales")
     clean = fixed.where(F.size("motivos") == 0).drop("motivos")
     quarantined = fixed.where(F.size("motivos") > 0)
     w.write(clean, "silver", "vendas_validas")
@@ -433,11 +430,11 @@ PRODUCT_COLUMNS = RAW_SCHEMAS["produtos"].fieldNames()
 def _merge_twice(spark, root, name, key, columns):
     """Upsert the table's rows into the stored dimension, then apply them again (a no-op)."""
     w = warehouse_for(spark, root)
-    target = w.name("silver", f"{name}_atual_{uuid.uuid4().hex[:12]}")
+    target = w.stored("current", name).path
     rows = dimensions.with_arrival(_raw(spark, root, name))
     upsert_latest(spark, target, rows, key, columns)
     upsert_latest(spark, target, rows, key, columns)
-    return current_rows(spark, target, columns)
+    return current_rows(spark, target, key, columns)
 
 
 def merge_customer_dimension(spark, root):

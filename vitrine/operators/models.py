@@ -22,7 +22,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,17 +96,17 @@ def churn_pipeline() -> Pipeline:
 
 def customer_churn_model(silver: DataFrame, horizon: int = 90) -> DataFrame:
     """Probability that each buyer makes no purchase in the `horizon` days after the last sale date."""
+    if _last_sale_date(silver) is None:
+        return silver.sparkSession.createDataFrame([], "id_cliente bigint, recencia_dias double, frequencia double, valor double, prob_churn double")
     training, last = churn_training_set(silver, horizon)
-    model = churn_pipeline().fit(training)
-    current = _fixed(buyer_features(silver, last))
-    scored = model.transform(current)
-    return scored.select(
-        "id_cliente",
-        "recencia_dias",
-        "frequencia",
-        "valor",
-        vector_to_array("probability")[1].alias("prob_churn"),
-    )
+    _, scaler, regression = churn_pipeline().fit(training).stages
+    # Scored with plain columns: the model is a weighted sum of a few standardised features.
+    margin = F.lit(float(regression.intercept))
+    for name, weight, mean, spread in zip(CHURN_FEATURES, regression.coefficients, scaler.mean, scaler.std):
+        if spread:
+            margin = margin + (F.col(name) - float(mean)) * float(weight / spread)
+    scored = _fixed(buyer_features(silver, last))
+    return scored.select("id_cliente", "recencia_dias", "frequencia", "valor", (1 / (1 + F.exp(-margin))).alias("prob_churn"))
 
 
 def customer_clusters(silver: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 100) -> DataFrame:

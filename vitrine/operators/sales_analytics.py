@@ -85,7 +85,10 @@ def channel_mix_by_month(silver: DataFrame) -> DataFrame:
 
 
 def revenue_rollup(silver: DataFrame) -> DataFrame:
-    """Grand total, per year, per year-month and per year-month-channel, in one rollup pass."""
+    """Grand total, per year, per year-month and per year-month-channel.
+
+    The grand total is there even without sales, with no revenue and 0 rows.
+    """
     rolled = silver.rollup("ano_venda", "mes_venda", "canal_venda").agg(
         _revenue_sum().alias("receita"),
         F.count(F.lit(1)).alias("linhas"),
@@ -94,7 +97,9 @@ def revenue_rollup(silver: DataFrame) -> DataFrame:
     level = (
         F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1).otherwise(0)
     ).cast("int")
-    return rolled.select(level.alias("nivel"), "ano_venda", "mes_venda", "canal_venda", "receita", "linhas")
+    rolled = rolled.select(level.alias("nivel"), "ano_venda", "mes_venda", "canal_venda", "receita", "linhas").where("nivel > 0")
+    years = rolled.where("nivel = 1").agg(F.sum("receita").cast(rolled.schema["receita"].dataType).alias("receita"), F.coalesce(F.sum("linhas"), F.lit(0)).alias("linhas"))
+    return rolled.unionByName(years.withColumn("nivel", F.lit(0)), allowMissingColumns=True)
 
 
 def top_products_per_month(silver: DataFrame, n: int = 10) -> DataFrame:

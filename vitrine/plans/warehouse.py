@@ -11,8 +11,9 @@ catalog):
     gold_pricing  precos_competitividade
 
 Every database lives in a folder under the warehouse root, which on a cluster is shared
-storage. Tables are rebuilt in full with `mode("overwrite")`; a run stopped half way is
-repaired by running again, since each object is rebuilt from the layer below it.
+storage. A rebuilt table is written to a new folder, and only then does its name in the catalog switch
+to it: readers and stopped runs never see half a table. The folders outlast the session, and
+`create` gives their tables their names again where the catalog does not last.
 `silver_vendas` is partitioned by sale year and month, so month-filtered reads prune files.
 """
 
@@ -21,11 +22,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.observation import Observation
 
 from vitrine.operators import layers, marts
+from vitrine.plans.tables import StoredTable, list_folders
 from vitrine.schemas import RAW_SCHEMAS, RAW_TABLES
 from vitrine.sources.lake import read_raw_table
 
@@ -66,31 +66,38 @@ class Warehouse:
     def create(self) -> Warehouse:
         for layer in LAYERS:
             db = self.database(layer)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root.rstrip('/')}/{db}.db'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self._folder(layer)}'")
+            for table in list_folders(self.spark, self._folder(layer)):
+                if self.stored(layer, table).exists():
+                    self._publish(layer, table)
         return self
 
+    def _folder(self, layer: str) -> str:
+        return f"{self.root.rstrip('/')}/{self.database(layer)}.db"
+
+    def stored(self, layer: str, table: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self._folder(layer)}/{table}")
+
+    def _publish(self, layer: str, table: str) -> None:
+        location = self.stored(layer, table).location()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, table)} AS SELECT * FROM parquet.`{location}`")
+
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
 
     def write(self, df: DataFrame, layer: str, table: str, partition_by: tuple[str, ...] = ()) -> None:
-        writer = df.write.mode("overwrite").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(layer, table))
+        self.stored(layer, table).replace(df, partition_by)
+        self._publish(layer, table)
 
 
 def load_tables(warehouse: Warehouse, frames: dict[str, DataFrame]) -> dict[str, int]:
     """Write each frame unchanged as a raw table, replacing any earlier copy.
 
-    Returns the rows each write saw, counted by the write job itself, so the source is
-    read once.
+    Returns the rows of each source; Parquet files tell them without being read.
     """
-    seen = {}
     for name, df in frames.items():
-        obs = Observation(f"load_{name}")
-        warehouse.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), "raw", name)
-        seen[name] = int(obs.get["rows"])
-    return seen
+        warehouse.write(df, "raw", name)
+    return {name: df.count() for name, df in frames.items()}
 
 
 def verify_row_counts(warehouse: Warehouse, source_rows: dict[str, int]) -> DataFrame:
@@ -187,6 +194,23 @@ def refresh_warehouse(warehouse: Warehouse, vip=10000, top_tier=5000) -> DataFra
     return _report(warehouse, objects)
 
 
+def refresh_layer(warehouse: Warehouse, layer: str, vip=10000, top_tier=5000) -> DataFrame:
+    """Rebuild one layer (bronze, silver or gold) from what the layer below holds; a report row per object."""
+    warehouse.create()
+    publish_views(warehouse)  # views hold nothing, and the upper layers read through them
+    if layer == "bronze":
+        objects = [("bronze", "bronze", f"bronze_{n}") for n in RAW_TABLES]
+    elif layer == "silver":
+        publish_silver(warehouse)
+        objects = [("silver", "silver", f"silver_{n}") for n in RAW_TABLES]
+    elif layer == "gold":
+        publish_marts(warehouse, vip=vip, top_tier=top_tier)
+        objects = [("gold", GOLD_MARTS[m][0], m) for m in GOLD_MARTS]
+    else:
+        raise ValueError(f"no layer named {layer}")
+    return _report(warehouse, objects)
+
+
 def refresh_mart(warehouse: Warehouse, mart: str, vip=10000, top_tier=5000) -> DataFrame:
     """Rebuild one mart and only the bronze views and silver tables it reads."""
     warehouse.create()

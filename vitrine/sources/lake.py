@@ -63,33 +63,20 @@ def documented(df: DataFrame, name: str) -> DataFrame:
 
 
 def list_lake_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below `root`, at any depth, with its size in bytes; no file content is read.
+    """Every file below `root`, at any depth and whatever its name, with its size in bytes.
 
-    Spark's file listing runs on the cluster for large folders. Paths keep the scheme and
-    root the caller gave when the root carries a scheme; a bare local root is reported as
-    Spark qualifies it (`file:/...`).
+    Only listings are read, folder by folder. Paths keep the scheme and root the caller gave when the root
+    carries a scheme; a bare local root is reported as the file system qualifies it (`file:/...`).
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.col("path"), F.col("length").cast("bigint").alias("tamanho_bytes"))
-    )
-    if "://" in root:
-        given = root.rstrip("/")
-        scheme, rest = given.split("://", 1)
-        # Spark writes file:///x as file:/x; other schemes keep their authority.
-        spark_root = f"{scheme}:/{rest.lstrip('/')}" if scheme == "file" else given
-        listing = listing.select(
-            F.when(
-                F.startswith(F.col("path"), F.lit(spark_root + "/")),
-                F.concat(F.lit(given), F.substring(F.col("path"), len(spark_root) + 1, 1 << 20)),
-            )
-            .otherwise(F.col("path"))
-            .alias("path"),
-            "tamanho_bytes",
-        )
-    return listing
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    shown = files.makeQualified(folder).toString().rstrip("/")
+    given = root.rstrip("/") if "://" in root else shown
+    found, rows = files.listFiles(folder, True), []
+    while found.hasNext():
+        file = found.next()
+        rows.append((given + file.getPath().toString().removeprefix(shown), file.getLen()))
+    return spark.createDataFrame(rows, "path string, tamanho_bytes bigint")
 
 
 def describe_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

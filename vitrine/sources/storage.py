@@ -44,6 +44,11 @@ def shared_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def durable_root(spark: SparkSession) -> str:
+    """Where tables live that later sessions need: the folder the caller set as `spark.sql.warehouse.dir`."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared root for one run of one job."""
     tag = re.sub(r"[^a-z0-9_]+", "_", purpose.lower())
