@@ -24,6 +24,7 @@ def spark() -> SparkSession:
         .appName("vitrine-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="vitrine-tests-"))
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
-from vitrine.operators import dimensions
+from vitrine.operators import canonical, dimensions, reconcile
 from vitrine.plans.upsert import current_rows, upsert_latest
 from vitrine.schemas import RAW_SCHEMAS
 from vitrine.sources.lake import read_raw_table
@@ -51,20 +53,35 @@ def test_batches_in_any_order_give_the_same_table(spark, data_root, scratch):
     assert got == {k: tuple(v[c] for c in cols) for k, v in expected.items()}
 
 
-def test_change_history(spark, data_root):
-    root = os.path.join(data_root, "odd")
-    cols = RAW_SCHEMAS["clientes"].fieldNames()
-    rows = dimensions.with_arrival(read_raw_table(spark, root, "clientes"))
-    hist = dimensions.change_history(rows, "id_cliente", cols).collect()
-    ordered = pq.read_table(f"{root}/clientes.parquet").to_pylist()
-    versions = {}
-    for row in ordered:
-        v = versions.setdefault(row["id_cliente"], [])
-        content = tuple(row[c] for c in cols)
-        if not v or v[-1] != content:
-            v.append(content)
-    assert len(hist) == sum(len(v) for v in versions.values())
-    current = {r.id_cliente: tuple(r[c] for c in cols) for r in hist if r.atual}
-    assert current == {k: v[-1] for k, v in versions.items()}
-    for r in hist:
-        assert r.valido_ate is None or r.valido_ate > r.valido_desde
+def test_customer_history(spark):
+    day = lambda n: datetime(2024, 1, n)
+    record = lambda state, at, pos: (1, "Ana", state, "BR", day(1), at and day(at), pos)
+    # Made up: late, re-sent, undated and same-moment records of one customer.
+    rows = [record("SP", 1, 0), record("RJ", 9, 1), record("MG", 5, 2), record("SP", 1, 3), record("MG", 7, 4), record("BA", None, 5), record("AC", 9, 6), record("RJ", 9, 7)]
+    schema = "id_cliente long, nome_cliente string, estado string, pais string, data_cadastro timestamp_ntz, alterado_em timestamp_ntz, _arrival int"
+    found = dimensions.customer_history(spark.createDataFrame(rows, schema)).orderBy("versao").collect()
+    assert [(r.versao, r.estado, r.valido_desde, r.valido_ate, r.atual) for r in found] == [(1, "SP", day(1), day(5), False), (2, "MG", day(5), day(9), False), (3, "AC", day(9), None, True)]
+
+
+def test_sale_resent_after_its_correction(spark):
+    rows = [(1, None, 1, 1, "app", quantity, Decimal(1), pos) for pos, quantity in enumerate((2, 3, 2))]
+    sales = spark.createDataFrame(rows, "id_venda long, data_venda timestamp_ntz, id_cliente long, id_produto long, canal_venda string, quantidade int, preco_unitario decimal(18,4), _arrival int")
+    assert [r.quantidade for r in canonical.sales_corrected(sales).collect()] == [3]
+
+
+def test_canonical_channels_and_states(spark):
+    texts = ["e-commerce", " ECOMMERCE", "Loja Física", "", None, "fax"]
+    found = canonical.channel_canonical(spark.createDataFrame([(t,) for t in texts], "canal_venda string")).collect()
+    assert {r.canal_venda: r.canal for r in found} == dict(zip(texts, ["ecommerce", "ecommerce", "loja_fisica", None, None, None]))
+    states = [" sp", "São Paulo", "sao  paulo", "xx", None]
+    found = canonical.state_canonical(spark.createDataFrame([(i, t) for i, t in enumerate(states)], "id_cliente long, estado string"))
+    assert [r.uf for r in found.orderBy("id_cliente").collect()] == ["SP", "SP", "SP", None, None]
+    assert {r.id_cliente for r in canonical.unmapped_customers(found).collect()} == {3, 4}
+
+
+def test_late_arrivals(spark):
+    day = lambda n, hour=0: datetime(2024, 1, n, hour)
+    sales = spark.createDataFrame([(1, day(1)), (1, day(3)), (2, None)], "id_venda long, data_venda timestamp_ntz")
+    loads = spark.createDataFrame([(1, day(2)), (1, day(2, 6)), (1, None), (2, day(9)), (3, day(9))], "id_venda long, carregado_em timestamp_ntz")
+    found = {tuple(r) for r in reconcile.late_arrival_report(sales, loads).collect()}
+    assert found == {(2024, 1, 3, 1, 30.0, 30.0), (None, None, 2, 0, None, None)}

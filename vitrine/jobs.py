@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import (
     approximate,
     basket,
+    canonical,
     customer_analytics,
     dimensions,
     layers,
@@ -26,6 +27,7 @@ from vitrine.operators import (
     pricing_analytics,
     quality,
     questions,
+    reconcile,
     reports,
     sales_analytics,
 )
@@ -68,6 +70,11 @@ def _segments(spark, root):
     return marts.customer_segments(_silver(spark, root), _customers(spark, root), ordered=False)
 
 
+def _buyers(spark, root):
+    """The customer mart without its ranking, for reports that don't show one."""
+    return marts.customer_segments(_silver(spark, root), _customers(spark, root), ranked=False)
+
+
 def _pricing(spark, root):
     return marts.price_competitiveness(_products(spark, root), _competitor(spark, root), _silver(spark, root), ordered=False)
 
@@ -98,6 +105,14 @@ def refresh_warehouse(spark, root):
     return warehouse.refresh_warehouse(w)
 
 
+def refresh_layer(spark, root):
+    """Rebuild the gold layer alone from the stored silver tables, building the warehouse first if it is new."""
+    w = warehouse_for(spark, root)
+    if not w.stored("gold_pricing", "precos_competitividade").exists():
+        refresh_warehouse(spark, root)
+    return warehouse.refresh_layer(w, "gold")
+
+
 def refresh_customer_mart(spark, root):
     w = warehouse_for(spark, root)
     warehouse.ingest_lake_tables(w, root, ("vendas", "clientes"))
@@ -239,7 +254,7 @@ def format_report(spark, root):
 
 
 def filter_options(spark, root):
-    return reports.filter_options(_hourly(spark, root), _segments(spark, root), _pricing(spark, root))
+    return reports.filter_options(_hourly(spark, root), _buyers(spark, root), _pricing(spark, root))
 
 
 def sales_kpis(spark, root):
@@ -259,15 +274,15 @@ def hourly_sales_volume(spark, root):
 
 
 def customer_kpis(spark, root):
-    return reports.customer_kpis(_segments(spark, root))
+    return reports.customer_kpis(_buyers(spark, root))
 
 
 def segment_distribution(spark, root):
-    return reports.segment_distribution(_segments(spark, root))
+    return reports.segment_distribution(_buyers(spark, root))
 
 
 def segment_revenue(spark, root):
-    return reports.segment_revenue(_segments(spark, root))
+    return reports.segment_revenue(_buyers(spark, root))
 
 
 def top_customers(spark, root):
@@ -275,7 +290,7 @@ def top_customers(spark, root):
 
 
 def customers_by_state(spark, root):
-    return reports.customers_by_state(_segments(spark, root))
+    return reports.customers_by_state(_buyers(spark, root))
 
 
 def customer_detail(spark, root):
@@ -342,6 +357,37 @@ def quarantine_invalid_sales(spark, root):
     return w.table("silver", "vendas_quarentena")
 
 
+def sales_corrected(spark, root):
+    return canonical.sales_corrected(dimensions.with_arrival(_sales(spark, root)))
+
+
+def channel_canonical(spark, root):
+    return canonical.channel_canonical(_sales(spark, root))
+
+
+def state_canonical(spark, root):
+    """Map the states, and store the customers whose state can't be mapped as a table of their own."""
+    w = warehouse_for(spark, root)
+    states = stored(canonical.state_canonical(_customers(spark, root)), "customer_states")
+    w.write(canonical.unmapped_customers(states), "silver", "clientes_sem_uf")
+    return states
+
+
+def late_arrival_report(spark, root):
+    return reconcile.late_arrival_report(_sales(spark, root), lake.read_parquet(spark, lake.table_path(root, "vendas_cargas")))
+
+
+def reconcile_mart_revenue(spark, root):
+    silver = _silver(spark, root)
+    found = {
+        "vendas_temporais": (_hourly(spark, root), "receita_total"),
+        "vendas_acumuladas_ytd": (marts.sales_year_to_date(silver, ordered=False), "receita_mensal"),
+        "clientes_segmentacao": (_buyers(spark, root), "receita_total"),
+        "precos_competitividade": (_pricing(spark, root), "receita_total"),
+    }
+    return reconcile.reconcile_mart_revenue(silver, found)
+
+
 # Sales, customer and pricing analyses.
 
 
@@ -446,8 +492,8 @@ def merge_product_catalog(spark, root):
 
 
 def customer_history_versions(spark, root):
-    rows = dimensions.with_arrival(_customers(spark, root))
-    return dimensions.change_history(rows, "id_cliente", CUSTOMER_COLUMNS)
+    changes = lake.read_parquet(spark, lake.table_path(root, "clientes_alteracoes"))
+    return dimensions.customer_history(dimensions.with_arrival(changes))
 
 
 def price_competitiveness_latest(spark, root):

@@ -7,8 +7,7 @@
 * Heavy-hitter products: a Misra-Gries summary with k counters per partition, merged by
   adding counters. Estimates never exceed the true count and fall short by at most
   T/(k+1), where T is the total weight, whatever the number of partitions.
-* Similar products: MinHash signatures and banded locality-sensitive hashing, so only
-  products sharing a whole band of signature values are ever compared.
+* Similar products: only products that share one of their rarest buyers are compared.
 """
 
 from __future__ import annotations
@@ -21,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.sources.storage import shared_root
+from vitrine.plans.ranking import rank_within_groups
+from vitrine.sources.storage import shared_root, stored
 
 
 def approx_distinct_customers_by_day(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -112,46 +112,27 @@ def approx_top_products(sales: DataFrame, share: float = 0.01, slack: float = 0.
     return found.select("id_produto", F.col("estimate").alias("unidades_aprox"))
 
 
-def minhash_signatures(members: DataFrame, group: str, member: str, num_hashes: int) -> DataFrame:
-    """Per group: member count and the MinHash signature (one minimum per seeded 64-bit hash)."""
-    pairs = members.select(group, member).distinct()
-    mins = [F.min(F.xxhash64(F.lit(seed), F.col(member))) for seed in range(num_hashes)]
-    return pairs.groupBy(group).agg(F.count(F.lit(1)).alias("_membros"), F.array(*mins).alias("_sig"))
+def similar_products_approx(sales: DataFrame, min_buyers: int = 5, percent: int = 60) -> DataFrame:
+    """Pairs of products whose buyer sets have a Jaccard similarity of at least `percent`.
 
-
-def similar_products_approx(
-    sales: DataFrame,
-    min_buyers: int = 5,
-    num_hashes: int = 384,
-    band_rows: int = 4,
-    report_at: float = 0.5,
-) -> DataFrame:
-    """Pairs of products whose buyer sets have estimated Jaccard similarity at least `report_at`.
-
-    With 96 bands of 4 rows, a pair with similarity 0.6 shares some band with probability
-    above 0.999998; pairs sharing none are never compared. Each candidate's similarity
-    is the share of equal signature positions, whose standard error is at most 0.026.
+    Each product's buyers are ordered from the rarest to the most common over all products. Two sets that
+    similar share a buyer among the first few of both, so only products meeting there are compared, and
+    a buyer of nearly everything, like the walk-in account, brings no products together. The similarity
+    of those candidates is exact.
     """
-    buyers = sales.where(F.col("id_cliente").isNotNull() & F.col("id_produto").isNotNull())
-    sigs = minhash_signatures(buyers, "id_produto", "id_cliente", num_hashes).where(F.col("_membros") >= min_buyers)
-    bands = num_hashes // band_rows
-    banded = sigs.select(
-        "id_produto",
-        F.posexplode(
-            F.array(*[F.xxhash64(F.slice("_sig", b * band_rows + 1, band_rows)) for b in range(bands)])
-        ).alias("_band", "_bucket"),
-    )
-    a, b = banded.alias("a"), banded.alias("b")
-    candidates = (
-        a.join(b, (F.col("a._band") == F.col("b._band")) & (F.col("a._bucket") == F.col("b._bucket")))
-        .where(F.col("a.id_produto") < F.col("b.id_produto"))
-        .select(F.col("a.id_produto").alias("id_a"), F.col("b.id_produto").alias("id_b"))
-        .distinct()
-    )
-    sa = sigs.select(F.col("id_produto").alias("id_a"), F.col("_sig").alias("_sa"))
-    sb = sigs.select(F.col("id_produto").alias("id_b"), F.col("_sig").alias("_sb"))
-    same = F.aggregate(F.zip_with("_sa", "_sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda acc, v: acc + v)
-    scored = candidates.join(sa, "id_a").join(sb, "id_b").select(
-        "id_a", "id_b", (same.cast("double") / num_hashes).alias("jaccard_aprox")
-    )
-    return scored.where(F.col("jaccard_aprox") >= report_at)
+    members = sales.where("id_cliente is not null and id_produto is not null").select("id_produto", "id_cliente").distinct()
+    sizes = members.groupBy("id_produto").agg(F.count("*").alias("_n")).where(F.col("_n") >= min_buyers)
+    members = stored(members.join(sizes, "id_produto"), "product_buyers")
+    breadth = members.groupBy("id_cliente").agg(F.count("*").alias("_produtos"))
+    ordered = members.join(breadth, "id_cliente").withColumn("_order", F.struct("_produtos", "id_cliente"))
+    first = F.col("_n") - F.ceil(F.col("_n") * percent / 100 - 1e-9) + 1
+    leading = stored(rank_within_groups(ordered, ["id_produto"], "_order", descending=False, name="_rank").where(F.col("_rank") <= first), "rare_buyers")
+    a, b = leading.alias("a"), leading.alias("b")
+    near = (F.col("a.id_produto") < F.col("b.id_produto")) & (100 * F.least("a._n", "b._n") >= percent * F.greatest("a._n", "b._n"))
+    pairs = a.join(b, (F.col("a.id_cliente") == F.col("b.id_cliente")) & near)
+    pairs = pairs.select(F.col("a.id_produto").alias("id_a"), F.col("b.id_produto").alias("id_b"), F.col("a._n").alias("_a"), F.col("b._n").alias("_b")).distinct()
+    left = pairs.join(members.select(F.col("id_produto").alias("id_a"), "id_cliente"), "id_a")
+    shared = left.join(members.select(F.col("id_produto").alias("id_b"), "id_cliente"), ["id_b", "id_cliente"])
+    counted = shared.groupBy("id_a", "id_b", "_a", "_b").agg(F.count("*").alias("_both"))
+    union = F.col("_a") + F.col("_b") - F.col("_both")
+    return counted.where(100 * F.col("_both") >= percent * union).select("id_a", "id_b", (F.col("_both") / union).alias("jaccard_aprox"))

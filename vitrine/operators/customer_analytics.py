@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.plans.ranking import rank_within_groups
+from vitrine.sources.storage import stored
 
 
 def _known_buyer_dated(sales: DataFrame) -> DataFrame:
@@ -116,6 +117,7 @@ def customer_rfm(silver: DataFrame) -> DataFrame:
         "recencia_dias",
         F.datediff(F.lit(reference), F.col("ultima_compra")).cast("int") if reference is not None else F.lit(None).cast("int"),
     )
+    per = stored(per, "buyers")  # scored three times
     # Recency scores count buyers with strictly larger recency: the larger, the lower the score.
     scored = _score(per, "recencia_dias", "score_r", larger_is_better=False)
     scored = _score(scored, "frequencia", "score_f", larger_is_better=True)

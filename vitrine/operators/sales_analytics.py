@@ -117,7 +117,7 @@ def product_rank_in_category(products: DataFrame, silver: DataFrame) -> DataFram
         "categoria", "id_produto", F.coalesce(F.col("_r"), F.lit(0)).cast("decimal(31,2)").alias("receita")
     )
     return rank_within_groups(joined, ["categoria"], "receita", descending=True, name="posicao", dense=True).select(
-        "categoria", "id_produto", "receita", "posicao"
+        "categoria", "id_produto", "receita", F.col("posicao").cast("int")
     )
 
 

@@ -80,15 +80,15 @@ def rank_within_groups(
     numbered = global_row_number(counts, order, "_pos")
     if dense:
         # Distinct values are consecutive rows, so the dense rank is the position within the group.
-        starts = numbered.groupBy(*groups).agg(F.min("_pos").alias("_start"))
-        ranked_values = _join_null_safe(numbered, starts, groups).withColumn(
-            "_r", F.col("_pos") - F.col("_start") + 1
-        )
+        ranked_values = numbered.withColumn("_r", F.col("_pos"))
+        if groups:
+            starts = numbered.groupBy(*groups).agg(F.min("_pos").alias("_start"))
+            ranked_values = _join_null_safe(numbered, starts, groups).withColumn("_r", F.col("_pos") - F.col("_start") + 1)
     else:
         # rank = 1 + rows before the value's first row in its group, counting multiplicities.
         weighted = _running_weight(numbered, groups, "_pos", "_m")
         ranked_values = weighted.withColumn("_r", F.col("_before") + 1)
-    ranked_values = ranked_values.select(*groups, "_v", F.col("_r").cast("int").alias(name))
+    ranked_values = ranked_values.select(*groups, "_v", F.col("_r").cast("bigint").alias(name))
     return _join_null_safe(keyed, ranked_values, list(groups) + ["_v"]).drop("_v")
 
 
@@ -116,8 +116,6 @@ def _running_weight(numbered: DataFrame, groups: Sequence[str], pos: str, weight
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on keys where null equals null; keeps one copy of each key column."""
-    if not keys:
-        return left.join(right)
     r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:

@@ -197,7 +197,8 @@ def refresh_warehouse(warehouse: Warehouse, vip=10000, top_tier=5000) -> DataFra
 def refresh_layer(warehouse: Warehouse, layer: str, vip=10000, top_tier=5000) -> DataFrame:
     """Rebuild one layer (bronze, silver or gold) from what the layer below holds; a report row per object."""
     warehouse.create()
-    publish_views(warehouse)  # views hold nothing, and the upper layers read through them
+    if layer in ("bronze", "silver"):
+        publish_views(warehouse)  # silver reads through them, and they may outlive no session
     if layer == "bronze":
         objects = [("bronze", "bronze", f"bronze_{n}") for n in RAW_TABLES]
     elif layer == "silver":
