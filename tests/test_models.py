@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -41,3 +42,13 @@ def test_forecast_covers_the_horizon(silver):
     last = silver.agg(F.max("data_venda_date")).first()[0]
     assert (forecast[0].data - last).days == 1 and (forecast[-1].data - last).days == 90
     assert all(r.receita_prevista >= 0 for r in forecast)
+
+
+def test_forecast_of_held_out_days_beats_last_year(silver):
+    last = silver.agg(F.max("data_venda_date")).first()[0]
+    cut = last - timedelta(days=90)
+    days = {r[0]: float(r[1] or 0) for r in silver.where("data_venda_date is not null").groupBy("data_venda_date").agg(F.sum("receita_total")).collect()}
+    forecast = models.daily_revenue_forecast(silver.where(F.col("data_venda_date") <= F.lit(cut)), horizon=90).collect()
+    error = sum(abs(r.receita_prevista - days.get(r.data, 0)) for r in forecast)
+    same_weekday_last_year = sum(abs(days.get(r.data - timedelta(days=364), 0) - days.get(r.data, 0)) for r in forecast)
+    assert error < same_weekday_last_year

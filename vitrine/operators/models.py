@@ -152,9 +152,12 @@ def _calendar_features(day_col: str, origin: date) -> list:
 
 
 def daily_revenue_forecast(silver: DataFrame, horizon: int = 90) -> DataFrame:
-    """Forecast daily silver revenue for the `horizon` days after the last sale date."""
+    """Forecast daily silver revenue for the `horizon` days after the last sale date.
+
+    Sales on 1970-01-01, the placeholder for an unknown date, are left out.
+    """
     daily = (
-        silver.where(F.col("data_venda_date").isNotNull())
+        silver.where(F.col("data_venda_date") > F.lit(date(1970, 1, 1)))
         .groupBy(F.col("data_venda_date").alias("data"))
         .agg(F.coalesce(F.sum("receita_total"), F.lit(0)).cast("double").alias("label"))
     )
