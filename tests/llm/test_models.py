@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.test_near_text import words_of
-from vitrine.llm import language, scoring
+from vitrine.llm import language, lattice, scoring
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,23 @@ def test_scores_of_held_out_documents(spark, folder):
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own))
 
 
+def test_held_out_text_is_likelier_than_by_word_counts(spark, data_root):
+    held = scoring.document_scores(spark, os.path.join(data_root, "sf0.1")).where("held_out")
+    score, base, tokens = held.agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert (score - base) / tokens > 0.1
+
+
+def test_kinds_are_told_from_the_text_alone(spark):
+    texts = {"en": "the cat and the dog", "fr": "le chat et le chien", None: "a b"}
+    rows = [(i, texts[lang], lang) for i, lang in enumerate(["en", "fr", None] * 20)]
+    docs = spark.createDataFrame([*rows, (100, "the cat and the dog", "fr"), (101, "the cat and the dog", None), (102, "the chat and le dog", "en")], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.score for r in scoring.score_texts(docs, F.col("doc_id") < 100, "lang").collect()}
+    assert found[100] == pytest.approx(found[101]) == pytest.approx(found[0])
+    assert found[102] < found[100] - 2
+    apart = scoring.score_texts(docs, F.col("doc_id") < 100).where("doc_id = 100").first().score
+    assert found[100] > apart
+
+
 def test_scores_tell_held_out_text_from_reversed_words(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held = docs.where("doc_id % 5 = 1 and length(text) > 200")
@@ -69,13 +86,37 @@ def test_scores_tell_held_out_text_from_reversed_words(spark, folder):
     assert len(pairs) > 100 and np.mean([a > b for a, b in pairs]) > 0.95
 
 
+def segmentations(word):
+    return [[word], *[[word[:i], *rest] for i in range(1, len(word)) for rest in segmentations(word[i:])]]
+
+
 def test_lattice_adds_up_all_segmentations():
-    lattice = scoring.Lattice([scoring.MARK + "a", scoring.MARK + "ab", "b", "bc", "c"], np.array([3.0, 2.0, 4.0, 1.0, 2.0]))
-    begin, go_on = lattice.begin, lattice.go_on
-    ways = [begin["a"] + go_on["b"] + go_on["c"], begin["a"] + go_on["bc"], begin["ab"] + go_on["c"]]
-    spelled = [begin["a"] + lattice.other + go_on["c"], begin["ab"] + lattice.other, begin["a"] + go_on["b"] + lattice.other, begin["a"] + 2 * lattice.other]
-    assert lattice.word("abc") == pytest.approx(np.logaddexp.reduce(ways + spelled) + lattice.stop)
-    assert math.isfinite(lattice.word("a" * 3000 + "é"))
+    pieces = ["a", "ab", "b", "bc", "c", "abc"]
+    first, later = np.log([0.3, 0.2, 0.1, 0.2, 0.1, 0.1]), np.log([0.1, 0.05, 0.1, 0.1, 0.1, 0.05])
+    model = lattice.Lattice(pieces, first, later, math.log(0.5))
+    in_bytes = lambda piece: 1e-4 / 256 if len(piece) == 1 else 0
+    chance = lambda piece, logs: (math.exp(logs[pieces.index(piece)]) if piece in pieces else 0) + in_bytes(piece)
+    words = ["abcab", "", "c", "bxa", "abcabc", "abccb"]
+    expected = [sum(chance(way[0], first) * math.prod(chance(p, later) for p in way[1:]) for way in segmentations(w)) / 2 for w in words if w]
+    assert np.exp(model.score(words))[[0, 2, 3, 4, 5]] == pytest.approx(np.array(expected))
+    assert math.isfinite(model.score(["a" * 300_000 + "é"])[0])
+
+
+def test_lattice_scores_long_words_in_blocks(monkeypatch):
+    model = lattice.Lattice.even(["a", "ab", "ba", "aba"])
+    whole = model.score(["ab" * 40, "ba" * 40])
+    monkeypatch.setattr(lattice, "BLOCK", 16)
+    assert model.score(["ab" * 40, "ba" * 40]) == pytest.approx(whole)
+
+
+def test_lattice_learns_the_pieces_of_words():
+    words = [a + b + c for a in ("th", "on", "er") for b in ("th", "on", "er") for c in ("th", "on", "er")]
+    before = lattice.Lattice.even(["th", "on", "er", "t", "h", "o", "n", "e", "r", "tho", "ne"])
+    first, later = before.expected(words)
+    assert first.sum() == pytest.approx(len(words))
+    after = before.refitted(first, later)
+    assert after.score(words).sum() > before.score(words).sum()
+    assert after.later[after.pieces.index("th")] > after.later[after.pieces.index("t")]
 
 
 def test_scores_of_odd_rows(spark):

@@ -1,9 +1,10 @@
 """Score texts by the likelihood of a subword lattice.
 
-A word can be spelled from the pieces of an existing vocabulary in many ways. The pieces are weighted
-by how many words of the training texts need them, and a forward recursion in log space adds up all
-segmentations of a word. Words seen in training are pieces of their own; what absolute discounting
-takes from their counts is what the spelled words share. A text is its words and one end.
+A word can be spelled from the pieces of an existing vocabulary in many ways; their weights follow from
+the words of the training texts (see `lattice`). Words seen in training also stand for themselves, and
+what absolute discounting takes from their counts is what the spelled words share. There is one such
+model for each kind of training text, such as its language. A text is its words and one end; its
+probability adds up all kinds, so nothing but the text itself is needed to score it.
 """
 
 from __future__ import annotations
@@ -18,138 +19,135 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.lattice import Lattice
 from vitrine.llm.tokens import tokenizer_file
 from vitrine.llm.words import split_words, text_slices
 from vitrine.sources.storage import stored
 
 FREQUENT = 1 << 17
+KINDS = 8
+ROUNDS = 3
 MARK = "▁"
 
 
-class Totals(NamedTuple):
-    tokens: int  # training tokens, ends included
+class Kind(NamedTuple):
+    """Counts of one kind of training text."""
+
+    tokens: int  # ends included
     distinct: int
     texts: int
-    discount: float
-
-    def base(self, count: np.ndarray) -> np.ndarray:
-        """log10 of the add-half estimate."""
-        return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-
-    def seen(self, count: np.ndarray) -> np.ndarray:
-        """Probability that is left to a token itself."""
-        return np.maximum(count - self.discount, 0) / max(1, self.tokens)
-
-    def spelled(self) -> float:
-        """Probability that a token is spelled from pieces."""
-        return self.discount * self.distinct / self.tokens if self.tokens else 1.0
-
-
-class Lattice:
-    """Natural log probabilities of the pieces that begin a word and of those that go on with it."""
-
-    def __init__(self, pieces: list[str], counts: np.ndarray):
-        begins = np.array([p.startswith(MARK) for p in pieces])
-        usable = np.array([not (p.startswith("<") and p.endswith(">")) for p in pieces])
-        weight = np.where(usable, counts + 0.1, 0.0)
-        words = weight[begins].sum()
-        stop = words / weight.sum()
-        self.stop, self.other = math.log(stop), math.log(1e-4) - math.log(256)
-        log = np.log(np.where(usable, weight / np.where(begins, words, weight[~begins].sum()), 1.0))
-        self.begin = {p[1:]: float(x) for p, x, b, u in zip(pieces, log, begins, usable) if b and u}
-        self.go_on = {p: float(x + math.log(1 - stop)) for p, x, b, u in zip(pieces, log, begins, usable) if u and not b}
-        self.longest = max(map(len, pieces), default=1)
-
-    def word(self, word: str) -> float:
-        """Log probability of a word over all its segmentations; any character can be spelled in bytes."""
-        reach = [self.begin.get("", -math.inf)] + [-math.inf] * len(word)
-        begin, go_on, longest, exp, log = self.begin, self.go_on, self.longest, math.exp, math.log
-        for end in range(1, len(word) + 1):
-            ways = []
-            for start in range(max(0, end - longest), end):
-                piece = word[start:end]
-                if start == 0 and piece in begin:
-                    ways.append(begin[piece])
-                if piece in go_on:
-                    ways.append(reach[start] + go_on[piece])
-            ways.append(reach[end - 1] + self.other * len(word[end - 1].encode()))
-            top = max(ways)
-            reach[end] = top + log(sum(exp(w - top) for w in ways))
-        return reach[-1] + self.stop
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch):
-            offsets, words = split_words(part["text"], lower=True)
-            coded = words.dictionary_encode()
-            used = np.repeat(part["learn"].to_numpy(zero_copy_only=False), np.diff(offsets))
-            counts = np.bincount(coded.indices.to_numpy()[used], minlength=len(coded.dictionary))
-            yield pa.RecordBatch.from_arrays([coded.dictionary.cast(pa.string()), pa.array(counts)], ["word", "count"])
-
-
-def _piece_counts(words: DataFrame, vocabulary: str) -> Lattice:
-    """Weights of the vocabulary's pieces from the distinct words of the training texts.
-
-    Each word counts once, as the words that need spelling are rare ones. The driver gets one count per piece.
-    """
+    once: int
+    twice: int
+
+    @property
+    def discount(self) -> float:
+        return min(0.95, max(0.1, self.once / (self.once + 2 * self.twice))) if self.once else 0.5
+
+    def word(self, count: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+        """log10 probability of words from their counts and the natural logs of their spelling."""
+        share = math.log((self.discount * self.distinct + 1) / (self.tokens + 2))
+        with np.errstate(divide="ignore"):
+            itself = np.log(np.maximum(count - self.discount, 0) / (self.tokens + 2))
+        return np.logaddexp(itself, spelled + share) / math.log(10)
 
+    def end(self) -> float:
+        return math.log10((self.texts + 1) / (self.tokens + 2))
+
+
+def _word_counter(kinds: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _processor(vocabulary)
-        total = np.zeros(known.get_piece_size())
         for batch in batches:
-            ids = known.encode(batch["word"].to_pylist(), num_threads=1)
-            total += np.bincount(np.fromiter((i for own in ids for i in own), np.int64), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "count"])
-
-    counted = words.mapInArrow(count, "piece long, count double").groupBy("piece").agg(F.sum("count").alias("count")).toArrow()
-    known = _processor(vocabulary)
-    counts = np.zeros(known.get_piece_size())
-    counts[counted["piece"].to_numpy()] = counted["count"].to_numpy()
-    return Lattice([known.id_to_piece(i) for i in range(len(counts))], counts)
+            for part in text_slices(batch):
+                offsets, words = split_words(part["text"], lower=True)
+                coded = words.dictionary_encode()
+                kind = np.repeat(part["kind"].to_numpy(), np.diff(offsets))
+                counts = np.bincount(coded.indices.to_numpy() * (kinds + 1) + kind, minlength=len(coded.dictionary) * (kinds + 1))
+                used = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([coded.dictionary.take(pa.array(used // (kinds + 1))).cast(pa.string()), pa.array((used % (kinds + 1)).astype(np.int32)), pa.array(counts[used])], ["word", "kind", "n"])
 
+    return count
 
-def _processor(vocabulary: str):
-    import sentencepiece
 
-    return sentencepiece.SentencePieceProcessor(model_file=vocabulary)
+def _learn_lattices(words: DataFrame, kinds: int, vocabulary: str) -> list[Lattice]:
+    """Weights of the vocabulary's pieces for each kind, from all its distinct words.
 
+    Each word counts once, as the words that need spelling are rare ones. The driver gets one row per kind
+    and piece.
+    """
+    import sentencepiece
 
-def score_texts(docs: DataFrame, learn, vocabulary: str | None = None) -> DataFrame:
+    known = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
+    usable = (i for i in range(known.get_piece_size()) if not (known.is_byte(i) or known.is_control(i) or known.is_unknown(i)))
+    pieces = sorted({known.id_to_piece(i).replace(MARK, "") for i in usable} - {""})
+    lattices = [Lattice.even(pieces)] * kinds
+    for _ in range(ROUNDS):
+
+        def expect(batches: Iterator[pa.RecordBatch], lattices: list[Lattice] = lattices) -> Iterator[pa.RecordBatch]:
+            totals = [np.zeros((2, len(one.pieces) + 1)) for one in lattices]
+            for batch in batches:
+                for kind, total in enumerate(totals):
+                    total += lattices[kind].expected(batch["word"].filter(pa.array(batch[f"n{kind}"].to_numpy() > 0)).to_pylist())
+            for kind, total in enumerate(totals):
+                used = np.flatnonzero(total.sum(axis=0))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), kind, np.int32)), pa.array(used), pa.array(total[0, used]), pa.array(total[1, used])], ["kind", "piece", "first", "later"])
+
+        found = words.mapInArrow(expect, "kind int, piece long, first double, later double").groupBy("kind", "piece").agg(F.sum("first").alias("first"), F.sum("later").alias("later")).toPandas()
+        counts = [np.zeros((2, len(one.pieces) + 1)) for one in lattices]
+        for kind, own in found.groupby("kind"):
+            counts[kind][:, own["piece"]] = own["first"], own["later"]
+        lattices = [one.refitted(*count) for one, count in zip(lattices, counts)]
+    return lattices
+
+
+def score_texts(docs: DataFrame, learn, kind: str | None = None, vocabulary: str | None = None) -> DataFrame:
     """Log10 probability of each text under a model learned from the rows where the column `learn` is true.
 
     Returns doc_id, learned, n_tokens, n_known (tokens that training has), train_tokens, base_score (add-half
     word counts) and score (the lattice). A-Z are lower-cased; a null or blank text is one end. Other columns
     are left out, repeated rows are scored each, and an empty table gives an empty one.
 
+    `kind` names a column, such as the language, that parts the training rows; it is not used to score.
+    The `KINDS` - 1 most common values have models of their own, all other rows and null share one.
+
     All words of all texts are counted. The `FREQUENT` most common ones go to every task, so that no
     frequent word becomes a join key; the others are looked up by a join.
     """
     vocabulary = vocabulary or tokenizer_file("piece_bpe_32k.model")
-    texts = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), "text")
-    words = stored(texts.select("learn", "text").mapInArrow(_count_words, "word string, count long").groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
-    seen = words.where("count > 0")
-    sums = seen.agg(F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
-    ends = texts.where("learn").count()
-    once, twice = sums[2] or 0, sums[3] or 0
-    totals = Totals((sums[0] or 0) + ends, sums[1] + (ends > 0), ends, min(0.95, max(0.1, once / (once + 2 * twice))) if once else 0.5)
-    lattice = _piece_counts(seen, vocabulary)
+    learn, value = F.coalesce(learn, F.lit(False)), F.col(kind).cast("string") if kind else F.lit(None).cast("string")
+    sizes = docs.where(learn).groupBy(value.alias("value")).count().where("value is not null")
+    values = [r.value for r in sizes.orderBy(F.desc("count"), "value").limit(KINDS - 1).collect()]
+    kinds = len(values) + 1
+    place = F.coalesce(F.array_position(F.array(*map(F.lit, values)), value), F.lit(0)) if values else F.lit(0)
+    texts = docs.select("doc_id", learn.alias("learn"), F.when(learn, place).otherwise(kinds).cast("int").alias("kind"), "text")
+
+    found = texts.select("kind", "text").mapInArrow(_word_counter(kinds), "word string, kind int, n long").groupBy("word")
+    counts = [f"n{k}" for k in range(kinds)]
+    words = stored(found.agg(*[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(n) for k, n in enumerate(counts)]), "word_counts")
+    ends = {r.kind: r["count"] for r in texts.where("learn").groupBy("kind").count().collect()}
+    sums = words.agg(F.count_if(sum(map(F.col, counts)) > 0), *[f(F.col(n)) for n in counts for f in (F.sum, lambda c: F.count_if(c > 0), lambda c: F.count_if(c == 1), lambda c: F.count_if(c == 2))]).first()
+    totals = [Kind((sums[i] or 0) + ends.get(k, 0), sums[i + 1], ends.get(k, 0), sums[i + 2], sums[i + 3]) for k, i in enumerate(range(1, 4 * kinds, 4))]
+    lattices = _learn_lattices(words, kinds, vocabulary)
+    n_texts, n_tokens, distinct = sum(ends.values()), sum(t.tokens for t in totals), sums[0] + bool(ends)
+
+    def base(count: np.ndarray) -> np.ndarray:
+        return np.log10((count + 0.5) / (n_tokens + 0.5 * (distinct + 1)))
+
+    columns = ["known", "base", *[f"s{k}" for k in range(kinds)]]
+    doubles = ", ".join(f"{c} double" for c in columns)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, own = batch["count"].to_numpy(), batch["word"].to_pylist()
-            spelled = np.array([lattice.word(w) for w in own]) / math.log(10) + math.log10(totals.spelled())
-            with np.errstate(divide="ignore"):
-                score = np.logaddexp2(np.log2(totals.seen(counts)), spelled * math.log2(10)) / math.log2(10)
+            own = batch["word"].to_pylist()
+            by_kind = [batch[n].to_numpy() for n in counts]
+            count = np.sum(by_kind, axis=0)
+            scores = [total.word(n, lattice.score(own)) for total, n, lattice in zip(totals, by_kind, lattices)]
             keys = pd.util.hash_array(np.array(own, object), categorize=False).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), batch["count"], pa.array(totals.base(counts)), pa.array(score)], ["key", "count", "base", "score"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(count), *map(pa.array, [(count > 0).astype(float), base(count), *scores])], ["key", "count", *columns])
 
-    weighed = stored(words.mapInArrow(weigh, "key long, count long, base double, score double"), "word_scores")
+    weighed = stored(words.mapInArrow(weigh, f"key long, count long, {doubles}"), "word_scores")
     frequent = weighed.orderBy(F.desc("count"), "key").limit(FREQUENT).toArrow().sort_by("key")
-    keys, table = frequent["key"].to_numpy(), np.column_stack([frequent["count"].to_numpy() > 0, frequent["base"].to_numpy(), frequent["score"].to_numpy()])
-    shared = docs.sparkSession.sparkContext.broadcast((keys, table))
-    end = np.array([ends > 0, totals.base(np.array(ends)), math.log10(totals.seen(np.array(ends))) if ends > 1 else totals.base(np.array(ends))])
+    shared = docs.sparkSession.sparkContext.broadcast((frequent["key"].to_numpy(), np.column_stack([frequent[c].to_numpy() for c in columns])))
+    end = [float(n_texts > 0), float(base(np.array(n_texts))), *[t.end() for t in totals]]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, table = shared.value
@@ -163,23 +161,28 @@ def score_texts(docs: DataFrame, learn, vocabulary: str | None = None) -> DataFr
                 values = np.where(common[:, None], table[place] if len(keys) else 0.0, 0.0)
                 codes = coded.indices.to_numpy()
                 row = np.repeat(np.arange(len(part)), np.diff(offsets))
-                sums = [np.bincount(row, values[codes, k], len(part)) + end[k] for k in range(3)]
+                sums = [np.bincount(row, values[codes, k], len(part)) + end[k] for k in range(len(columns))]
                 rare = ~common[codes]
                 edges = np.concatenate(([0], np.cumsum(rare)))[offsets]
                 rest = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(own[codes[rare]]))
-                yield pa.RecordBatch.from_arrays([part["_row"], part["doc_id"], part["learn"], pa.array(np.diff(offsets) + 1), *map(pa.array, sums), rest], ["_row", "doc_id", "learned", "n_tokens", "known", "base", "score", "rest"])
+                yield pa.RecordBatch.from_arrays([part["_row"], part["doc_id"], part["learn"], pa.array(np.diff(offsets) + 1), *map(pa.array, sums), rest], ["_row", "doc_id", "learned", "n_tokens", *columns, "rest"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = texts.withColumn("_row", F.monotonically_increasing_id()).mapInArrow(look_up, f"_row long, doc_id {kind}, learned boolean, n_tokens long, known double, base double, score double, rest array<long>")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    rows = texts.drop("kind").withColumn("_row", F.monotonically_increasing_id()).mapInArrow(look_up, f"_row long, doc_id {id_type}, learned boolean, n_tokens long, {doubles}, rest array<long>")
     rows = stored(rows, "common_scores")
-    rare = rows.select("_row", F.explode("rest").alias("key")).join(weighed, "key").groupBy("_row")
-    rare = rare.agg(F.count_if(F.col("count") > 0).alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score"))
-    add = lambda name: F.col(name) + F.coalesce(F.col(f"_{name}"), F.lit(0))
-    return rows.drop("rest").join(rare, "_row", "left").select("doc_id", "learned", "n_tokens", add("known").cast("long").alias("n_known"), F.lit(totals.tokens).cast("long").alias("train_tokens"), add("base").alias("base_score"), add("score").alias("score"))
+    rare = rows.select("_row", F.explode("rest").alias("key")).join(weighed, "key").groupBy("_row").agg(*[F.sum(c).alias(f"_{c}") for c in columns])
+    both = rows.drop("rest").join(rare, "_row", "left")
+    added = {c: F.col(c) + F.coalesce(F.col(f"_{c}"), F.lit(0)) for c in columns}
+    weights = [math.log10((t.texts + 1) / (n_texts + kinds)) for t in totals]
+    ways = F.array(*[added[f"s{k}"] + weight for k, weight in enumerate(weights)])
+    both = both.select("doc_id", "learned", "n_tokens", added["known"].cast("long").alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"), added["base"].alias("base_score"), ways.alias("_ways"))
+    top = F.array_max("_ways")
+    score = top + F.log10(F.aggregate("_ways", F.lit(0.0), lambda total, way: total + F.pow(F.lit(10.0), way - top)))
+    return both.withColumn("score", score).drop("_ways")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents of a folder; a fifth of them, by id, is held out of the learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    scored = score_texts(spark.read.parquet(f"{folder}/documents.parquet"), ~held_out)
+    scored = score_texts(spark.read.parquet(f"{folder}/documents.parquet"), ~held_out, "lang")
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
