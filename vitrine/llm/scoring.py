@@ -27,6 +27,7 @@ from vitrine.sources.storage import stored
 FREQUENT = 1 << 17
 KINDS = 8
 ROUNDS = 3
+TOGETHER = 1 << 16
 MARK = "▁"
 
 
@@ -68,6 +69,18 @@ def _word_counter(kinds: int):
     return count
 
 
+def _larger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of about `TOGETHER` rows, as the lattice handles words of one length together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= TOGETHER:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _learn_lattices(words: DataFrame, kinds: int, vocabulary: str) -> list[Lattice]:
     """Weights of the vocabulary's pieces for each kind, from all its distinct words.
 
@@ -84,7 +97,7 @@ def _learn_lattices(words: DataFrame, kinds: int, vocabulary: str) -> list[Latti
 
         def expect(batches: Iterator[pa.RecordBatch], lattices: list[Lattice] = lattices) -> Iterator[pa.RecordBatch]:
             totals = [np.zeros((2, len(one.pieces) + 1)) for one in lattices]
-            for batch in batches:
+            for batch in _larger(batches):
                 for kind, total in enumerate(totals):
                     total += lattices[kind].expected(batch["word"].filter(pa.array(batch[f"n{kind}"].to_numpy() > 0)).to_pylist())
             for kind, total in enumerate(totals):
@@ -107,17 +120,17 @@ def score_texts(docs: DataFrame, learn, kind: str | None = None, vocabulary: str
     are left out, repeated rows are scored each, and an empty table gives an empty one.
 
     `kind` names a column, such as the language, that parts the training rows; it is not used to score.
-    The `KINDS` - 1 most common values have models of their own, all other rows and null share one.
+    The `KINDS` - 1 most common values (null is one) have models of their own, all other rows share one.
 
     All words of all texts are counted. The `FREQUENT` most common ones go to every task, so that no
     frequent word becomes a join key; the others are looked up by a join.
     """
     vocabulary = vocabulary or tokenizer_file("piece_bpe_32k.model")
     learn, value = F.coalesce(learn, F.lit(False)), F.col(kind).cast("string") if kind else F.lit(None).cast("string")
-    sizes = docs.where(learn).groupBy(value.alias("value")).count().where("value is not null")
-    values = [r.value for r in sizes.orderBy(F.desc("count"), "value").limit(KINDS - 1).collect()]
-    kinds = len(values) + 1
-    place = F.coalesce(F.array_position(F.array(*map(F.lit, values)), value), F.lit(0)) if values else F.lit(0)
+    common = docs.where(learn).groupBy(value.alias("value")).count().orderBy(F.desc("count"), "value").limit(KINDS).collect()
+    kinds, place = max(1, len(common)), F.lit(len(common[1:]))
+    for k, row in enumerate(common[:-1]):
+        place = F.when(value.eqNullSafe(F.lit(row.value)), k).otherwise(place)
     texts = docs.select("doc_id", learn.alias("learn"), F.when(learn, place).otherwise(kinds).cast("int").alias("kind"), "text")
 
     found = texts.select("kind", "text").mapInArrow(_word_counter(kinds), "word string, kind int, n long").groupBy("word")
@@ -136,7 +149,7 @@ def score_texts(docs: DataFrame, learn, kind: str | None = None, vocabulary: str
     doubles = ", ".join(f"{c} double" for c in columns)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _larger(batches):
             own = batch["word"].to_pylist()
             by_kind = [batch[n].to_numpy() for n in counts]
             count = np.sum(by_kind, axis=0)
