@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-BLOCK = 1 << 21  # cells of an array at a time
+BLOCK = 1 << 19  # cells of an array at a time
 PART = 512  # longer words are learned from in parts of so many characters
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = math.log(1e-4 / 256)  # any character can be spelled by its bytes
