@@ -361,6 +361,13 @@ def sales_corrected(spark, root):
     return canonical.sales_corrected(dimensions.with_arrival(_sales(spark, root)))
 
 
+def build_conformed_sales(spark, root):
+    """Store the sales table that analysts start from, and return it."""
+    products = dimensions.latest_by_key(dimensions.with_arrival(_products(spark, root)), "id_produto", PRODUCT_COLUMNS)
+    df = canonical.conformed_sales(sales_corrected(spark, root), products, customer_history_versions(spark, root))
+    return _store(spark, root, "silver", "vendas_conformadas", df, df.columns)
+
+
 def channel_canonical(spark, root):
     return canonical.channel_canonical(_sales(spark, root))
 

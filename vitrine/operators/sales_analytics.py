@@ -124,16 +124,29 @@ def product_rank_in_category(products: DataFrame, silver: DataFrame) -> DataFram
 def revenue_by_state(silver: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, buyers and sales per customer state; unknown and null buyers fall in a null state.
 
-    Sales are first reduced to one row per (buyer, sale id), and customers to one row per
-    (id, state) with its multiplicity, so the join meets each buyer's sales once.
+    Revenue and sales are summed per buyer before they meet the customers, so a buyer with a large share of all
+    sales is one row in the join. Only sale ids that several buyers share are joined one by one, to count each
+    once per state.
     """
-    per_sale = silver.groupBy("id_cliente", "id_venda").agg(F.sum("receita_total").alias("_r"))
     states = customers.groupBy("id_cliente", "estado").agg(F.count(F.lit(1)).alias("_m"))
-    joined = per_sale.join(states, "id_cliente", "left").withColumn("_m", F.coalesce("_m", F.lit(1)))
-    return joined.groupBy("estado").agg(
-        F.sum(F.col("_r") * F.col("_m")).cast("decimal(31,2)").alias("receita"),
-        F.count_distinct("id_cliente").alias("compradores"),
-        F.count_distinct("id_venda").alias("vendas"),
+    buyers = silver.groupBy("id_cliente").agg(F.sum("receita_total").alias("_r"))
+    pairs = silver.where("id_venda is not null").select("id_venda", "id_cliente").distinct()
+    by_sale = pairs.groupBy("id_venda").agg(F.count(F.lit(1)).alias("_n"), F.min("id_cliente").alias("id_cliente"))
+    own = by_sale.where("_n = 1").groupBy("id_cliente").agg(F.count(F.lit(1)).alias("_own"))
+    shared = pairs.join(by_sale.where("_n > 1").select("id_venda"), "id_venda", "left_semi")
+    sums = (
+        buyers.join(own.withColumnRenamed("id_cliente", "_c"), F.col("id_cliente").eqNullSafe(F.col("_c")), "left")
+        .join(states, "id_cliente", "left")
+        .groupBy("estado")
+        .agg(
+            F.sum(F.col("_r") * F.coalesce("_m", F.lit(1))).cast("decimal(31,2)").alias("receita"),
+            F.count_distinct("id_cliente").alias("compradores"),
+            F.coalesce(F.sum("_own"), F.lit(0)).alias("_own"),
+        )
+    )
+    several = shared.join(states, "id_cliente", "left").groupBy(F.col("estado").alias("_e")).agg(F.count_distinct("id_venda").alias("_shared"))
+    return sums.join(several, F.col("estado").eqNullSafe(F.col("_e")), "left").select(
+        "estado", "receita", "compradores", (F.col("_own") + F.coalesce("_shared", F.lit(0))).alias("vendas")
     )
 
 
