@@ -50,6 +50,18 @@ def test_near_duplicates(spark, percent):
     assert sorted(tuple(r) for r in found.collect()) == [(i, len(sets[i]), root[i], root[i] == i) for i in sorted(sets)]
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_texts_within_the_longest_similar_ones(spark, percent):
+    rng, rows = random.Random(5), []
+    for i in range(0, 1200, 2):  # sketches hold the first text of a pair whole, the second in part
+        shingles = rng.randint(123, 128)
+        words = [str(rng.random()) for _ in range(shingles * 100 // percent + 4)]
+        rows += [(i, " ".join(words[: shingles + 4])), (i + 1, " ".join(words))]
+    found = near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent).collect()
+    assert len(found) == len(rows)
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_without_near_duplicates(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", 1), (1, "a b c d e f", 1), (None, "A b c d e F", 2), (2, None, 3), (2, None, 3)], "doc_id long, text string, component_id int")
     left = near_text.without_near_duplicates(docs)

@@ -97,11 +97,14 @@ def _least_shared(similarity: float) -> Column:
     """How many sketch values a text shares at least with any text that is similar enough.
 
     A whole set shares its part of `similarity`. A larger set's sketch is a sample of the union, and its
-    share is taken lower by `SPREAD` standard deviations.
+    share is taken lower by `SPREAD` standard deviations. A whole set that can be similar to such a larger
+    one shares the smaller of both.
     """
     n = F.col("n_shingles")
+    whole = F.ceil(n * similarity - 1e-9)
     spread = F.sqrt(SKETCH * similarity * (1 - similarity) * (1 - SKETCH * similarity / n))
-    return F.when(n <= SKETCH, F.ceil(n * similarity - 1e-9)).otherwise(F.floor(SKETCH * similarity - SPREAD * spread)).cast("int")
+    sampled = F.floor(SKETCH * similarity - SPREAD * spread)
+    return F.when(n <= SKETCH * similarity, whole).when(n <= SKETCH, F.least(whole, sampled)).otherwise(sampled).cast("int")
 
 
 def _shared_in_pair(similarity: float) -> Column:
