@@ -7,14 +7,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.llm import exact, language, mixing, near_text, packing
 from vitrine.sources.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language; those without any letter have none."""
-    return language.identify(docs, language.learn(docs)).where(f"lang_pred <> '{language.UNKNOWN}'").select(docs.columns)
+    """Keep documents in a language; those without any letter have none.
+
+    Where no document is labelled, no language can be learned, and all documents with a letter are kept.
+    """
+    model = language.learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.identify(docs, model).where(f"lang_pred <> '{language.UNKNOWN}'").select(docs.columns)
 
 
 def no_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

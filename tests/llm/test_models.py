@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from tests.llm.test_near_text import words_of
 from vitrine.llm import language, lattice, scoring
 
@@ -38,6 +39,12 @@ def test_language_of_odd_rows(spark):
     assert {r.lang_pred for r in language.identify(docs, language.learn(docs.where("lang = 'en'"))).collect()} == {"en", "und"}
 
 
+def test_corpus_without_labels_keeps_its_texts(spark):
+    rows = [(1, "the cat", None), (2, "12 + 34", None), (3, None, None), (4, "été", None), (5, "", None), (6, "猫", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [1, 4, 6]
+
+
 @pytest.mark.parametrize("languages", [2, 4, 7, 8, 40])
 def test_codewords_differ(languages):
     codes = language.codewords(languages).astype(int)
