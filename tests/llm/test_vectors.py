@@ -79,3 +79,15 @@ def test_written_shards_keep_all_rows(spark, small_documents, scratch):
     sharding.write_shards(small_documents, f"{scratch}/shards", 100_000)
     back = spark.read.parquet(f"{scratch}/shards").drop("shard").select(small_documents.columns)
     assert back.count() == small_documents.count() and back.exceptAll(small_documents).isEmpty()
+
+
+def test_written_shards_keep_null_and_repeated_ids(spark, scratch):
+    rows = [(None, "a" * 300), (None, "b" * 300), (1, "c" * 300), (1, "c" * 300), (1, "d" * 200), (2, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for name, part in (("some", docs), ("none", docs.limit(0))):
+        sharding.write_shards(part, f"{scratch}/{name}", 700)
+        found = sharding.read_shards(spark, f"{scratch}/{name}", 700).collect()
+        assert sorted(map(str, found)) == sorted(map(str, sharding.shard_documents(part, 700).collect()))
+        assert len(found) == part.count()
+    back = spark.read.parquet(f"{scratch}/some").select("doc_id", "text")
+    assert back.exceptAll(docs).isEmpty() and docs.exceptAll(back).isEmpty()

@@ -7,10 +7,10 @@ keep their shard as a corpus grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.sources.storage import stored
+from vitrine.sources.storage import scratch_path, stored
 
 SHARD_BYTES = 64 << 20
 MOST_BITS = 62
@@ -37,6 +37,27 @@ def shard_directory(sizes: DataFrame, limit: int) -> DataFrame:
         depth += 1
 
 
+def _bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes")
+
+
+def _hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("_hash")
+
+
+def _shards(rows: DataFrame, limit: int) -> DataFrame:
+    """Shards (shard, shard_bytes, shard_docs) for rows with _hash and bytes; a shard is its hash prefix as bits."""
+    bits = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(conv(prefix, 10, 2), depth, '0')"))
+    return stored(shard_directory(rows, limit).select(bits.alias("shard"), F.col("bytes").alias("shard_bytes"), F.col("docs").alias("shard_docs")), "shard_directory")
+
+
+def _with_prefixes(rows: DataFrame, shards: DataFrame) -> DataFrame:
+    """Rows with _hash, once for each length of shard names, with their hash's prefix of that length as `shard`."""
+    depths = sorted(r.depth for r in shards.select(F.length("shard").alias("depth")).distinct().collect())
+    bits = F.lpad(F.conv("_hash", 10, 2), 63, "0")
+    return rows.withColumn("shard", F.explode(F.array(*[F.substring(bits, 1, d) for d in depths]).cast("array<string>")))
+
+
 def shard_documents(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     """Shard of each document: doc_id, bytes, shard (its hash prefix as bits), shard_bytes, shard_docs, fits.
 
@@ -44,22 +65,33 @@ def shard_documents(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     repeated ids with other texts can part. `fits` is false where a shard can't be split further. Other
     columns are left out; an empty table gives an empty one.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    rows = stored(docs.select("doc_id", size.alias("bytes"), F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("_hash")), "shard_sizes")
-    directory = stored(shard_directory(rows, limit).withColumnsRenamed({"bytes": "shard_bytes", "docs": "shard_docs"}), "shard_directory")
-    depths = sorted(r.depth for r in directory.select("depth").distinct().collect())
-    places = F.array(*[F.struct(F.lit(d).alias("depth"), F.shiftrightunsigned(F.col("_hash"), 63 - d).alias("prefix")) for d in depths]) if depths else F.array().cast("array<struct<depth:int,prefix:bigint>>")
-    placed = rows.withColumn("_at", F.explode(places)).select("doc_id", "bytes", "_at.*").join(directory, ["depth", "prefix"])
-    bits = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(conv(prefix, 10, 2), depth, '0')"))
-    return placed.select("doc_id", "bytes", bits.alias("shard"), "shard_bytes", "shard_docs", (F.col("shard_bytes") <= limit).alias("fits"))
+    rows = stored(docs.select("doc_id", _bytes(), _hash()), "shard_sizes")
+    shards = _shards(rows, limit)
+    placed = _with_prefixes(rows, shards).join(shards, "shard")
+    return placed.select("doc_id", "bytes", "shard", "shard_bytes", "shard_docs", (F.col("shard_bytes") <= limit).alias("fits"))
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
-    """Write the rows of `docs` with all their columns, one folder per shard; `doc_id` must not repeat."""
-    places = shard_documents(docs, limit).select("doc_id", F.concat(F.lit("s"), "shard").alias("shard"))
-    docs.drop("shard").join(places, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write the rows of `docs` with all their columns, one folder per shard.
+
+    Null and repeated ids are written as they occur. Tasks take ranges of the hash, so a shard lies in few
+    files and no task gets more than its part.
+    """
+    shards = _shards(stored(docs.select(_bytes(), _hash()), "shard_sizes"), limit)
+    placed = _with_prefixes(docs.drop("shard").withColumn("_hash", _hash()), shards).join(shards, "shard", "left_semi")
+    placed.repartitionByRange("_hash").drop("_hash").withColumn("shard", F.concat(F.lit("s"), "shard")).write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, limit: int = SHARD_BYTES, id_type: str = "long") -> DataFrame:
+    """What written shards hold, in the columns of `shard_documents`."""
+    rows = spark.read.schema(f"doc_id {id_type}, text string, shard string").parquet(path)
+    rows = rows.select("doc_id", _bytes(), F.expr("substring(shard, 2)").alias("shard"))
+    sums = stored(rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.count("*").alias("shard_docs")), "shard_sums")
+    return rows.join(sums, "shard").select("doc_id", "bytes", "shard", "shard_bytes", "shard_docs", (F.col("shard_bytes") <= limit).alias("fits"))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Shards of at most 64 MB of text for all documents of a folder."""
-    return shard_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Write all documents of a folder to shards of at most 64 MB of text and list what the files hold."""
+    docs, path = spark.read.parquet(f"{folder}/documents.parquet"), scratch_path(spark, "shards")
+    write_shards(docs, path)
+    return read_shards(spark, path, id_type=docs.schema["doc_id"].dataType.simpleString())
