@@ -21,7 +21,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language.learn(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language.identify(docs, model).where(f"lang_pred <> '{language.UNKNOWN}'").select(docs.columns)
+    others = {c: f"_{i}" for i, c in enumerate(docs.columns) if c != "text"}  # names that identify() doesn't replace
+    rows = docs.select("text", *[F.col(f"`{c}`").alias(other) for c, other in others.items()])
+    found = language.identify(rows, model).where(f"lang_pred <> '{language.UNKNOWN}'")
+    return found.select(*[F.col(others.get(c, "text")).alias(c) for c in docs.columns])
 
 
 def no_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -45,6 +45,13 @@ def test_corpus_without_labels_keeps_its_texts(spark):
     assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [1, 4, 6]
 
 
+def test_corpus_keeps_columns_named_like_predictions(spark):
+    rows = [(0.25, 1, "the cat and the dog " * 5, "en", "mine", 7), (None, 2, "le chat et les chiens " * 5, "fr", None, 8)]
+    docs = spark.createDataFrame(rows, "score double, doc_id long, text string, lang string, lang_pred string, ambiguous int")
+    left = known_language(spark, docs, "")
+    assert left.columns == docs.columns and sorted(map(tuple, left.collect()), key=lambda r: r[1]) == rows
+
+
 @pytest.mark.parametrize("languages", [2, 4, 7, 8, 40])
 def test_codewords_differ(languages):
     codes = language.codewords(languages).astype(int)
