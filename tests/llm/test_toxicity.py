@@ -33,16 +33,21 @@ def _sentences(seed):
     return rows
 
 
+def _learn(spark, rows, **options):
+    rows = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], f"doc_id long, {SCHEMA}")
+    return learn(rows.drop("toxic"), rows.drop("text"), **options)
+
+
 def _scores(spark, model, texts):
     rows = score_texts(spark.createDataFrame(list(enumerate(texts)), "i int, text string").coalesce(1), model).collect()
     return [r.score for r in sorted(rows, key=lambda r: r.i)]
 
 
 def test_neutral_mentions_are_left_alone(spark):
-    sample = spark.createDataFrame(_sentences(1), SCHEMA)
+    sample = _sentences(1)
     texts = ["a report about women and schools", "a report about men and schools", "a report by a dreadful fool", "a report by a dreadful fool about women"]
-    plain = _scores(spark, learn(sample, fairness=0), texts)
-    fair = _scores(spark, learn(sample), texts)
+    plain = _scores(spark, _learn(spark, sample, fairness=0), texts)
+    fair = _scores(spark, _learn(spark, sample), texts)
     assert plain[0] > 0.3 > plain[1]
     assert abs(fair[0] - fair[1]) < 0.03
     assert max(fair[:2]) < 0.3 < 0.7 < min(fair[2:])
@@ -61,7 +66,7 @@ def test_held_out_documents(spark, data_root):
 
 def test_odd_rows(spark):
     """Made up for this test: nulls, blanks, repeated rows and a very long text."""
-    model = learn(spark.createDataFrame([*_sentences(2), (None, 1), ("x", None), ("", 0), ("women " * 9, 7)], SCHEMA))
+    model = _learn(spark, [*_sentences(2), (None, 1), ("x", None), ("", 0), ("women " * 9, 7)])
     texts = [None, "", " \n", "12 !?", "fool", "FOOL!", "bread " * 200_000 + "a dreadful fool", "dreadful fool", "dreadful fool"]
     docs = spark.createDataFrame([(i, t, 9, "x") for i, t in enumerate(texts)], "doc_id int, text string, score int, `a b` string")
     rows = score_texts(docs, model).orderBy("doc_id").collect()
@@ -73,7 +78,13 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("labels, expected", [([], 0), ([0], 0), ([1], 1)])
 def test_samples_without_both_labels(spark, labels, expected):
-    model = learn(spark.createDataFrame([("some text", x) for x in labels], SCHEMA))
+    model = _learn(spark, [("some text", x) for x in labels])
     docs = spark.createDataFrame([("a b",)], "text string")
     assert [r.predicted for r in score_texts(docs, model).collect()] == [expected]
     assert score_texts(docs.limit(0), model).collect() == []
+
+
+def test_labels_of_other_texts(spark):
+    docs = spark.createDataFrame([(1, "a b"), (None, "c")], "doc_id long, text string")
+    model = learn(docs, spark.createDataFrame([(8, 1), (9, 0), (None, 1)], "doc_id long, toxic int"))
+    assert [r.predicted for r in score_texts(docs, model).collect()] == [0, 0]

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.words import split_words, text_slices
+from vitrine.sources.storage import stored
 
 PER_LABEL = 4000
 FEATURES = 512
@@ -101,19 +102,22 @@ def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, change: np.ndarray, f
     return beta
 
 
-def learn(labelled: DataFrame, per_label: int = PER_LABEL, fairness: float = FAIRNESS) -> Model:
-    """Fit the classifier to rows with text and toxic (0 or 1); rows with a null in either are left out.
+def learn(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL, fairness: float = FAIRNESS) -> Model:
+    """Fit the classifier to the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic: 0 or 1) covers.
 
-    About `per_label` texts of each label are read, chosen by a hash of the text and weighted by how many they
-    stand for. `fairness` is the price of a score that changes when groups are swapped. If one label is
-    missing, all texts get the same score.
+    About `per_label` ids of each label are drawn by their hash, and each text is weighted by how many it stands
+    for. So few ids fit into every task, and no text moves but those drawn. An id with several labels counts as toxic
+    if one says so, and one with several texts has the greatest of them; nulls are left out. `fairness` is
+    the price of a score that changes when groups are swapped. If one label is missing, all texts get the same score.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    ids = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    sizes = {r.toxic: r["count"] for r in ids.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return Model(np.zeros(0, np.int64), np.zeros(0), 4.0 if 1 in sizes else -4.0)
     rate = {label: min(1.0, per_label / n) for label, n in sizes.items()}
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.when(F.col("toxic") == 1, rate[1]).otherwise(rate[0]) * (1 << 20))
+    drawn = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.when(F.col("toxic") == 1, rate[1]).otherwise(rate[0]) * (1 << 20))
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
+    chosen = stored(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "labelled_texts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,6 +149,8 @@ def learn(labelled: DataFrame, per_label: int = PER_LABEL, fairness: float = FAI
                 yield pa.RecordBatch.from_arrays([part["toxic"], pa.array(mentions), *lists], ["toxic", "mentions", "own", "swapped"])
 
     sample = chosen.mapInArrow(describe, "toxic int, mentions boolean, own array<int>, swapped array<int>").toArrow().combine_chunks()
+    if not sample.num_rows:
+        return Model(known, np.zeros(len(known)), -4.0)
 
     def matrix(column: str) -> np.ndarray:
         out = np.zeros((sample.num_rows, len(known)), np.float32)
@@ -182,6 +188,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents of a folder; a quarter of them, by id, is held out of the learning."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = learn(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = learn(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
     return score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select("doc_id", "held_out", "score", "predicted")
