@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,8 +97,34 @@ def test_churn_model_after_a_load(spark, data_root, scratch):
     assert customer_churn_model(silver.limit(0)).count() == 0
 
 
+def _tables(w):
+    return {t: sorted(w.table(layer, t).collect(), key=repr) for layer, t in [*(("silver", f"silver_{n}") for n in wh.RAW_TABLES), *((wh.GOLD_MARTS[m][0], m) for m in wh.GOLD_MARTS)]}
+
+
 def test_refresh_of_one_layer(spark, data_root, scratch):
     w = _warehouse(spark, scratch, "layer_")
     wh.ingest_lake_tables(w, os.path.join(data_root, "sf0.001"))
-    reports = {layer: {r.tabela for r in wh.refresh_layer(w, layer).collect()} for layer in ("bronze", "silver", "gold")}
-    assert [len(r) for r in reports.values()] == [4, 4, 4]
+    wh.refresh_warehouse(w)
+    tables, marts = _tables(w), set(wh.GOLD_MARTS)
+    for layer, own in (("bronze", set()), ("silver", set(tables) - marts), ("gold", marts)):
+        before = {t: w.stored(s, t).parts() for s in wh.LAYERS for t in tables if w.stored(s, t).exists()}
+        report = {r.tabela: r.linhas for r in wh.refresh_layer(w, layer).collect()}
+        after = {t: w.stored(s, t).parts() for s in wh.LAYERS for t in tables if w.stored(s, t).exists()}
+        assert len(report) == 4 and own <= set(report)
+        assert {t for t in tables if before[t] != after[t]} == own
+        assert all(report[t] == len(tables[t]) for t in own)
+    assert _tables(w) == tables
+    with pytest.raises(ValueError, match="copper"):
+        wh.refresh_layer(w, "copper")
+
+
+def test_refreshes_at_once_leave_one_copy(spark, data_root, scratch):
+    w = _warehouse(spark, scratch, "busy_")
+    wh.ingest_lake_tables(w, os.path.join(data_root, "sf0.001"))
+    wh.refresh_warehouse(w)
+    tables = _tables(w)
+    others = [wh.Warehouse(spark.newSession(), w.root, w.prefix) for _ in range(2)]
+    with ThreadPoolExecutor(3) as pool:
+        runs = [pool.submit(wh.refresh_warehouse, others[0]), pool.submit(wh.refresh_layer, others[1], "gold"), pool.submit(wh.refresh_layer, w, "silver")]
+    assert all(r.exception() is None for r in runs), [r.exception() for r in runs]
+    assert _tables(w.create()) == tables

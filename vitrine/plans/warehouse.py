@@ -12,7 +12,7 @@ catalog):
 
 Every database lives in a folder under the warehouse root, which on a cluster is shared
 storage. A rebuilt table is written to a new folder, and only then does its name in the catalog switch
-to it: readers and stopped runs never see half a table. The folders outlast the session, and
+to it: readers and stopped runs never see half a table, and of several refreshes at once one counts. The folders outlast the session, and
 `create` gives their tables their names again where the catalog does not last.
 `silver_vendas` is partitioned by sale year and month, so month-filtered reads prune files.
 """
@@ -48,6 +48,15 @@ INGEST_SCHEMA = T.StructType(
     ]
 )
 
+EXPIRY_SCHEMA = T.StructType(
+    [
+        T.StructField("tabela", T.StringType()),
+        T.StructField("linhas", T.LongType()),
+        T.StructField("copias_removidas", T.IntegerType()),
+        T.StructField("copias_restantes", T.IntegerType()),
+    ]
+)
+
 SILVER_PARTITIONS = ("ano_venda", "mes_venda")
 
 
@@ -227,3 +236,20 @@ def refresh_mart(warehouse: Warehouse, mart: str, vip=10000, top_tier=5000) -> D
 
 def refresh_customer_mart(warehouse: Warehouse, vip=10000, top_tier=5000) -> DataFrame:
     return refresh_mart(warehouse, "clientes_segmentacao", vip=vip, top_tier=top_tier)
+
+
+def expire_copies(warehouse: Warehouse, hours: float = 7 * 24) -> DataFrame:
+    """Delete copies of silver and gold tables that were replaced more than `hours` ago; one row per table.
+
+    `hours` is the longest time that a reader may still use a replaced copy. Only copies that this session
+    wrote are deleted, as by a service that refreshes the warehouse again and again; those of earlier sessions count
+    among `copias_restantes`, and `StoredTable.hidden_parts` names their folders. `linhas` is read back afterwards.
+    """
+    warehouse.create()
+    tables = [("silver", f"silver_{n}") for n in RAW_TABLES] + [(GOLD_MARTS[m][0], m) for m in GOLD_MARTS]
+    rows = []
+    for layer, name in tables:
+        table = warehouse.stored(layer, name)
+        removed = table.expire(hours)
+        rows.append((name, warehouse.table(layer, name).count(), removed, len(table.parts()) + len(table.hidden_parts())))
+    return warehouse.spark.createDataFrame(rows, EXPIRY_SCHEMA)

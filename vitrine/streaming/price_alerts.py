@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.plans.upsert import current_rows, upsert_latest
 from vitrine.schemas import COMPETITOR_PRICES
+from vitrine.streaming.sales_streams import batch_name
 
 OBSERVATION = ("id_produto", "nome_concorrente", "data_coleta", "preco_concorrente")
 ALERT_COLUMNS = (*OBSERVATION, "preco_atual", "diferenca_percentual")
@@ -39,7 +40,7 @@ def undercut_alerts(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         alerts = undercuts(batch, catalogue).withColumns({"_chave": F.struct(*OBSERVATION), "_lote": F.lit(batch_id).cast("bigint")})
-        upsert_latest(batch.sparkSession, target, alerts, "_chave", [*ALERT_COLUMNS, "_chave"], "_lote", f"batch{batch_id}")
+        upsert_latest(batch.sparkSession, target, alerts, "_chave", [*ALERT_COLUMNS, "_chave"], "_lote", batch_name(batch, batch_id))
 
     reader = spark.readStream.schema(COMPETITOR_PRICES).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
