@@ -12,6 +12,8 @@ folder replaces its earlier tables.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,17 @@ from vitrine.operators import (
     approximate,
     basket,
     canonical,
+    changes,
     customer_analytics,
     dimensions,
     layers,
+    market,
     marts,
     models,
     pricing_analytics,
     quality,
     questions,
+    recommendations,
     reconcile,
     reports,
     sales_analytics,
@@ -450,6 +455,18 @@ def customer_purchase_gaps(spark, root):
     return customer_analytics.customer_purchase_gaps(_sales(spark, root))
 
 
+def active_buyers(spark, root):
+    return customer_analytics.active_buyers(_sales(spark, root))
+
+
+def competitor_price_at_sale(spark, root):
+    return market.competitor_price_at_sale(stored(sales_corrected(spark, root), "corrected_sales"), _competitor(spark, root))
+
+
+def competitor_cut_impact(spark, root):
+    return market.competitor_cut_impact(stored(sales_corrected(spark, root), "corrected_sales"), _competitor(spark, root))
+
+
 def latest_competitor_prices(spark, root):
     return pricing_analytics.latest_competitor_prices(_competitor(spark, root))
 
@@ -503,6 +520,13 @@ def customer_history_versions(spark, root):
     return dimensions.customer_history(dimensions.with_arrival(changes))
 
 
+def table_changes(spark, root):
+    """What the customers' change feed knows that the customer table does not."""
+    old = dimensions.latest_by_key(dimensions.with_arrival(_customers(spark, root)), "id_cliente", CUSTOMER_COLUMNS)
+    new = customer_history_versions(spark, root).where("atual").select(*CUSTOMER_COLUMNS)
+    return changes.table_changes(stored(old, "old_customers"), stored(new, "new_customers"), "id_cliente")
+
+
 def price_competitiveness_latest(spark, root):
     current = dimensions.latest_by_key(dimensions.with_arrival(_products(spark, root)), "id_produto", PRODUCT_COLUMNS)
     return pricing_analytics.price_competitiveness_latest(current, _competitor(spark, root))
@@ -537,3 +561,14 @@ def customer_clusters(spark, root):
 
 def daily_revenue_forecast(spark, root):
     return models.daily_revenue_forecast(_silver(spark, root))
+
+
+def product_demand_forecast(spark, root, days=28):
+    """Forecast the last `days` days from the sales before them, to be held against what was sold."""
+    sales = stored(sales_corrected(spark, root), "corrected_sales")
+    last = sales.where("id_produto is not null and quantidade > 0").agg(F.max(F.to_date("data_venda"))).first()[0]
+    return models.product_demand_forecast(sales, last and last - timedelta(days=days), days)
+
+
+def product_recommendations(spark, root):
+    return recommendations.product_recommendations(_sales(spark, root), _products(spark, root))

@@ -127,6 +127,25 @@ def customer_rfm(silver: DataFrame) -> DataFrame:
     )
 
 
+def active_buyers(sales: DataFrame, spans: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """Different buyers in the calendar days up to each sale date, for several numbers of days.
+
+    A sale keeps its buyer active until the buyer's next sale date or the end of the span, whichever comes
+    first; adding up the starts and ends of these times by date counts every buyer once. Windows run per buyer, over
+    their distinct sale dates, and over the calendar.
+    """
+    dated = sales.where("data_venda is not null").select("id_cliente", F.to_date("data_venda").alias("data_venda"))
+    days = dated.distinct().withColumn("_next", F.lead("data_venda").over(Window.partitionBy("id_cliente").orderBy("data_venda")))
+    known = F.col("id_cliente").isNotNull()
+    moves = [F.struct(F.col("data_venda").alias("dia"), F.lit(True).alias("venda"), *[known.cast("int").alias(f"ativos_{d}d") for d in spans])]
+    for span in spans:
+        end = F.least(F.date_add("data_venda", span), "_next")
+        moves.append(F.struct(end.alias("dia"), F.lit(False).alias("venda"), *[(-known.cast("int") if d == span else F.lit(0)).alias(f"ativos_{d}d") for d in spans]))
+    by_day = days.select(F.inline(F.array(*moves))).groupBy("dia").agg(F.max("venda").alias("venda"), *[F.sum(f"ativos_{d}d").alias(f"ativos_{d}d") for d in spans])
+    so_far = Window.orderBy("dia").rowsBetween(Window.unboundedPreceding, 0)
+    return by_day.select(F.col("dia").alias("data_venda"), "venda", *[F.sum(f"ativos_{d}d").over(so_far).alias(f"ativos_{d}d") for d in spans]).where("venda").drop("venda")
+
+
 # Reference SQL, for DuckDB over the raw tables.
 NEW_BUYERS_BY_MONTH_SQL = """
 WITH s AS (SELECT id_cliente, CAST(year(data_venda) AS INTEGER) AS ano_venda, CAST(month(data_venda) AS INTEGER) AS mes_venda
@@ -182,3 +201,10 @@ SELECT id_cliente, ultima_compra, recencia_dias, frequencia, valor,
   CASE WHEN valor IS NOT NULL THEN CAST(LEAST(5, 1 + FLOOR(5 * (RANK() OVER (ORDER BY valor ASC NULLS LAST) - 1) / nm)) AS INTEGER) END AS score_m
 FROM x, n
 """
+
+ACTIVE_BUYERS_SQL = """
+WITH days AS (SELECT DISTINCT CAST(data_venda AS DATE) AS d FROM vendas WHERE data_venda IS NOT NULL),
+     bought AS (SELECT DISTINCT CAST(data_venda AS DATE) AS b, id_cliente FROM vendas WHERE data_venda IS NOT NULL AND id_cliente IS NOT NULL)
+SELECT d, count(DISTINCT CASE WHEN b > d - 7 THEN id_cliente END), count(DISTINCT CASE WHEN b > d - 30 THEN id_cliente END), count(DISTINCT id_cliente)
+FROM days LEFT JOIN bought ON b <= d AND b > d - 90 GROUP BY d
+"""

@@ -16,14 +16,14 @@ per-buyer (or per-day) tables the aggregations produce.
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.sources.storage import shared_root
@@ -115,6 +115,8 @@ def customer_clusters(silver: DataFrame, k: int = 4, seed: int = 7, max_iter: in
     The relabelling window runs over the k cluster rows only.
     """
     last = _last_sale_date(silver)
+    if last is None:
+        return silver.sparkSession.createDataFrame([], "id_cliente bigint, recencia_dias double, frequencia double, valor double, cluster int")
     feats = _fixed(buyer_features(silver, last)).select(
         "id_cliente",
         "recencia_dias",
@@ -162,7 +164,9 @@ def daily_revenue_forecast(silver: DataFrame, horizon: int = 90) -> DataFrame:
         .agg(F.coalesce(F.sum("receita_total"), F.lit(0)).cast("double").alias("label"))
     )
     bounds = daily.agg(F.min("data"), F.max("data")).first()
-    origin, last = bounds[0], bounds[1]
+    origin = bounds[0]
+    if origin is None:
+        return silver.sparkSession.createDataFrame([], "data date, receita_prevista double")
     train = _fixed(daily.select("data", "label", *_calendar_features("data", origin)))
     future = (
         daily.agg(F.max("data").alias("_last"))
@@ -183,3 +187,48 @@ def daily_revenue_forecast(silver: DataFrame, horizon: int = 90) -> DataFrame:
     return predicted.select(
         "data", F.greatest(F.col("prediction"), F.lit(0.0)).alias("receita_prevista")
     ).orderBy("data")
+
+
+# What a product sold in one, three and thirteen spans before the forecast, by weight; how much of it to expect; and
+# whether to round to the most likely whole number, which suits products that rarely sell.
+DEMAND_MIXES = [(a / 4, b / 4, 1 - (a + b) / 4, level / 10, whole) for a in range(5) for b in range(5 - a) for level in (6, 7, 8, 9, 10, 11) for whole in (0, 1)]
+
+
+def _demand(sales: DataFrame, after: date, days: int) -> DataFrame:
+    """Per product its units in the last one, three and thirteen spans up to `after`, and in the span that follows."""
+    age = F.datediff(F.lit(after), F.to_date("data_venda"))
+    spans = [F.sum(F.when((age >= 0) & (age < days * n), F.col("quantidade")).otherwise(0)).alias(f"u{n}") for n in (1, 3, 13)]
+    sold = F.sum(F.when((age < 0) & (age >= -days), F.col("quantidade")).otherwise(0)).alias("vendidas")
+    return sales.groupBy("id_produto").agg(*spans, sold, F.max(age).alias("_z")).where("_z >= 0")
+
+
+def _season(sales: DataFrame, after: date, days: int) -> float:
+    """How all sales changed a year ago from the span before this day to the one after it; 1 if unknown."""
+    age = F.datediff(F.lit(after - timedelta(days=364)), F.to_date("data_venda"))
+    row = sales.agg(F.sum(F.when((age >= 0) & (age < days), F.col("quantidade"))), F.sum(F.when((age < 0) & (age >= -days), F.col("quantidade")))).first()
+    return float(row[1] / row[0]) if row[0] and row[1] else 1.0
+
+
+def _expected(season: float, mix: tuple[float, ...]) -> Column:
+    a, b, c, level, whole = mix
+    units = season * level * (a * F.col("u1") + b * F.col("u3") / 3 + c * F.col("u13") / 13)
+    return F.floor(units + 1 / 3).cast("double") if whole else units.cast("double")
+
+
+def product_demand_forecast(sales: DataFrame, after: date | None = None, days: int = 28) -> DataFrame:
+    """Units that each product will sell in the `days` days after the date `after`, by default the latest sale's.
+
+    Sales after that date have no influence. The forecast mixes recent and long-run sales, scaled by how the season
+    went a year ago; the mix is the one that would have been closest, over all products, for the span just before. `sales` has
+    one row per sale; those without time or product, returns and the placeholder date 1970-01-01 don't count.
+    """
+    known = sales.where("data_venda >= '1970-01-02' and id_produto is not null and quantidade > 0").select("id_produto", "data_venda", "quantidade")
+    after = after or known.agg(F.max(F.to_date("data_venda"))).first()[0]
+    if after is None:
+        return known.select("id_produto", F.lit(0.0).alias("unidades_previstas"))
+    known = known.where(F.to_date("data_venda") <= F.lit(after))
+    before = after - timedelta(days=days)
+    season = _season(known, before, days)
+    misses = _demand(known, before, days).agg(*[F.sum(F.abs(_expected(season, m) - F.col("vendidas"))).alias(str(i)) for i, m in enumerate(DEMAND_MIXES)]).first()
+    best = min(range(len(DEMAND_MIXES)), key=lambda i: misses[i] if misses[i] is not None else 0)
+    return _demand(known, after, days).select("id_produto", _expected(_season(known, after, days), DEMAND_MIXES[best]).alias("unidades_previstas"))

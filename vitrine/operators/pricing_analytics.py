@@ -15,7 +15,7 @@ from vitrine.operators.marts import gap_to_mean, price_class
 _OBS = ("id_produto", "nome_concorrente", "preco_concorrente", "data_coleta")
 
 
-def _complete(competitor: DataFrame) -> DataFrame:
+def complete_observations(competitor: DataFrame) -> DataFrame:
     cond = None
     for c in _OBS:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
@@ -24,7 +24,7 @@ def _complete(competitor: DataFrame) -> DataFrame:
 
 def latest_competitor_prices(competitor: DataFrame) -> DataFrame:
     """Per product and competitor (names as stored): the latest observation, highest price on a tie."""
-    latest = _complete(competitor).groupBy("id_produto", "nome_concorrente").agg(
+    latest = complete_observations(competitor).groupBy("id_produto", "nome_concorrente").agg(
         F.max(F.struct("data_coleta", "preco_concorrente")).alias("_l")
     )
     return latest.select(
@@ -37,7 +37,7 @@ def latest_competitor_prices(competitor: DataFrame) -> DataFrame:
 
 def competitor_price_changes(competitor: DataFrame) -> DataFrame:
     """Every observation whose price differs from the previous one of the same product and competitor."""
-    obs = _complete(competitor).distinct()
+    obs = complete_observations(competitor).distinct()
     w = Window.partitionBy("id_produto", "nome_concorrente").orderBy("data_coleta", "preco_concorrente")
     with_prev = obs.withColumn("preco_anterior", F.lag("preco_concorrente").over(w))
     changed = with_prev.where(
