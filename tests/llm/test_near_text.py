@@ -87,3 +87,14 @@ def test_repeated_passages(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(tuple(r) for r in passages.without_repeated_passages(docs).collect()) == expected
     assert passages.without_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_text_and_repeated_ids(spark):
+    """Made up for this test: one passage in several rows, some with equal or no ids."""
+    passage = " ".join(f"w{i}" for i in range(80))
+    rows = [("b", passage), ("a", f"{passage} end"), ("a", f"start {passage}"), (None, "short"), (None, None), ("c", "other words")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string").coalesce(1)
+    near = sorted(((r.doc_id or "", r.component_id or "", r.kept) for r in near_text.near_duplicates(docs).collect()))
+    assert near == [("", "", True), ("", "", True), ("a", "a", False), ("a", "a", True), ("b", "a", False), ("c", "c", True)]
+    cut = sorted((r.doc_id or "", r.n_words, r.n_removed) for r in passages.without_repeated_passages(docs).collect())
+    assert cut == [("", 0, 0), ("", 1, 0), ("a", 81, 0), ("a", 81, 80), ("b", 80, 80), ("c", 2, 0)]

@@ -8,11 +8,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from vitrine.llm import exact, mixing, packing, token_files
-from vitrine.llm.tokens import tokenizer_file
+from vitrine.llm.tokens import Encoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, copies int, size string"
 # Made up for these tests: nulls, blanks, repeated rows, unusual white space and one very long text.
@@ -36,7 +37,6 @@ def odd(spark):
 
 def _ids(name, text, end):
     known = Tokenizer.from_file(tokenizer_file(name))
-    known.encode_special_tokens = True
     return [*known.encode(text or "", add_special_tokens=False).ids, end]
 
 
@@ -153,3 +153,35 @@ def test_mixed_documents_have_the_columns_and_copies_of_the_mixture(odd):
     copies = sorted((r.doc_id, r.copies) for r in mixing.mixture(odd, [3, 1, 2]).collect())
     assert mixed.count() == sum(c for _, c in copies)
     assert mixing.mixed_documents(odd.limit(0), [3, 1, 2]).count() == 0
+
+
+def test_longer_documents_are_likelier_to_be_taken_again(spark):
+    """Two sources of equal weight, each taken one and a half times; half of the documents are nine times longer."""
+    docs = spark.createDataFrame([(i, "w " * (90 if i % 2 else 10), f"s{i % 4 // 2}") for i in range(4000)], "doc_id long, text string, source string")
+    rows = mixing.mixture(docs, [1, 1]).collect()
+    again = {size: sum(r.copies - 1 for r in rows if r.size == size) / 2000 for size in (10, 90)}
+    assert {r.copies for r in rows} == {1, 2}
+    assert again[90] - again[10] > 0.15  # plain random order takes both alike
+    assert abs(sum(r.taken for r in rows) - 1.5 * sum(r.size for r in rows)) <= 2 * 90
+
+
+def test_starts_where_a_task_writes_several_files(spark, small_documents, scratch):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "30")
+    try:
+        token_files.write_tokens(small_documents, f"{scratch}/tokens", tokenizer_file("word_bpe_49k.json"), 1)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    start = 0
+    for r in token_files.read_tokens(spark, f"{scratch}/tokens").orderBy("doc_id").collect():
+        assert r.start == start
+        start += r.n_tokens
+
+
+@pytest.mark.parametrize("name, special", [("byte_bpe_50k.json", True), ("byte_bpe_50k.json", False), ("word_bpe_49k.json", True), ("word_bpe_49k.json", False)])
+def test_special_token_names_in_texts(name, special):
+    plain = Tokenizer.from_file(tokenizer_file(name))
+    plain.encode_special_tokens = not special
+    texts = ["a <|endoftext|> b", "x<|endoftext|>y, <|ENDOFTEXT|> z", "<|startoftext|>", "<| endoftext |>, a<|b"]
+    edges, ids = Encoder(tokenizer_file(name), special).encode(pa.array(texts))
+    for text, a, b in zip(texts, edges[:-1], edges[1:]):
+        assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
+from vitrine.llm.rows import named, numbered_texts
 from vitrine.llm.words import mix, sequence_hashes, text_slices, word_hashes
 from vitrine.sources.storage import stored
 
@@ -65,7 +66,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     """Link texts whose shingle sets overlap by `percent` or more: doc_id, n_shingles, component_id, kept.
 
     Words are runs of characters outside ASCII white space, with A-Z lower-cased. Null and blank texts have
-    no shingles and link with nothing. doc_id is a number without repeats; other columns are left out.
+    no shingles and link with nothing. Ids may have any type that sorts, and repeated ones are rows of their own, of which
+    the first in the table stands for a group; other columns are left out.
 
     Texts with equal sets are compared once. Values of a sketch are indexed from the rarest on, and only as
     many as two similar sketches can't both avoid, so common passages lead nowhere. In a long list every
@@ -73,11 +75,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     that one are compared with the rest of the list. No list or partner is cut off. A pair at the limit
     escapes the sketches with a chance of about one in 100,000.
     """
-    sketched = stored(docs.select("doc_id", "text").mapInArrow(_sketches(words), "doc_id long, n_shingles long, _sum long, _plain long, sketch array<long>"), "sketches")
+    docs, names = numbered_texts(docs)
+    sketched = stored(docs.mapInArrow(_sketches(words), "doc_id long, n_shingles long, _sum long, _plain long, sketch array<long>"), "sketches")
     same = ["n_shingles", "_sum", "_plain"]
     groups = stored(sketched.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("rep")), "equal_sets")
     index = _index(sketched.join(groups.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi"), percent / 100)
-    sets = docs.select("doc_id", "text").join(index.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(_whole_sets(words), "id long, whole array<long>")
+    sets = docs.join(index.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(_whole_sets(words), "id long, whole array<long>")
     sets = stored(sets, "whole_sets")
 
     lists = index.select("id", "weight", F.explode(F.slice("values", F.lit(1), F.col("indexed"))).alias("value"))
@@ -90,7 +93,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     found = connected_components(first.unionByName(second))
     reps = groups.join(found.withColumnRenamed("id", "rep"), "rep", "left").select(*same, F.coalesce("component_id", "rep").alias("component_id"))
     rows = sketched.join(reps, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return rows.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return named(rows.withColumn("kept", F.col("doc_id") == F.col("component_id")), names, "doc_id", "component_id")
 
 
 def _least_shared(similarity: float) -> Column:

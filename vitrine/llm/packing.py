@@ -25,16 +25,17 @@ CAPACITY = 1024
 GROUP_PIECES = 50_000
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, with_ids: bool = False, special_tokens: bool = True) -> DataFrame:
     """Cut each document's ids, closed by `end_id`, into pieces of at most `capacity` ids.
 
     Only the first piece of a longer document may be shorter than `capacity`. Null and empty texts
     give one piece holding the end id. Repeated rows give their pieces again. Columns: doc_id,
-    piece, start, length, ids_crc32, and `ids` if asked for; other columns of `docs` are left out.
+    piece, start, length, ids_crc32, and `ids` if asked for; other columns of `docs` are left out. The names of
+    special tokens in a text become these tokens; without `special_tokens` they are ordinary text.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer, special_tokens)
         for batch in batches:
             for part in text_slices(batch):
                 offsets, ids = encode.encode(part["text"])

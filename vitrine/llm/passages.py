@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.rows import join_spread, named, numbered_texts
 from vitrine.llm.words import sequence_hashes, split_words, text_slices, within_rows, word_hashes
 from vitrine.sources.storage import stored
 
@@ -47,7 +48,7 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Where windows start that also occur in a document with a smaller doc_id: doc_id, starts.
 
     Only documents with such windows appear. Words are compared unchanged, by 64-bit hashes of the whole
-    window. doc_id is a number without repeats; null texts have no words.
+    window. doc_id is a 64-bit number without repeats; null texts have no words.
     """
 
     def representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,15 +70,15 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = marks.groupBy("mark").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b")).where("_a < _b").select("mark")
     marked = marks.join(shared, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
     found = stored(texts.join(marked, "doc_id"), "marked_texts").mapInArrow(windows, "doc_id long, start int, window long")
-    first = found.groupBy("window").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last").drop("_last")
-    return stored(found.join(first, "window").where("doc_id > _first").groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "repeated")
+    first = found.groupBy("window").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"), F.count("*").alias("_n")).where("_first < _last").drop("_last")
+    return stored(join_spread(found, stored(first, "shared_windows"), "window", "_n").where("doc_id > _first").groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "repeated")
 
 
 def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Texts without the words that repeated windows cover: doc_id, n_words, n_removed, text.
 
     Windows are judged on the input, so each passage stays in the first document that has it. The words left
-    are joined by one space. Other columns of `docs` are left out; an empty table gives an empty one.
+    are joined by one space. Ids may have any type that sorts; of equal ones the earlier row's counts as smaller. Other columns of `docs` are left out; an empty table gives an empty one.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,8 +94,9 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
                 counts = np.diff(offsets)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(counts), pa.array(counts - np.diff(edges)), pc.binary_join(kept, " ")], ["doc_id", "n_words", "n_removed", "text"])
 
-    found = docs.select("doc_id", "text").join(repeated_windows(docs, length), "doc_id", "left")
-    return found.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    texts, names = numbered_texts(docs)
+    found = texts.join(repeated_windows(texts, length), "doc_id", "left")
+    return named(found.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string"), names, "doc_id")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,16 +28,17 @@ OPTIONS = {
 }
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, special_tokens: bool = True) -> None:
     """Encode every text, close it with `end_id`, and write the ids to new ORC files under `path`.
 
     Each file holds a range of doc_id in ascending order (nulls first) with columns doc_id, ids, n_tokens
     and start_in_file. Null texts have the end id alone; repeated rows are written as often as they
-    occur. Other columns of `docs` are left out. An existing `path` is an error.
+    occur. Other columns of `docs` are left out. An existing `path` is an error. The names of special tokens in a text
+    become these tokens; without `special_tokens` they are ordinary text.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, start = encoder(tokenizer), 0
+        known, start = encoder(tokenizer, special_tokens), 0
         for batch in batches:
             for part in text_slices(batch):
                 offsets, ids = known.encode(part["text"])
@@ -55,9 +56,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Documents of written files: doc_id, start (ids of all documents before it), n_tokens, ids."""
     rows = spark.read.orc(path).withColumn("_file", F.col("_metadata.file_path"))
-    files = rows.groupBy("_file").agg(F.min(F.struct("doc_id")).alias("_lowest"), F.max("_file").alias("_name"), F.sum("n_tokens").alias("_tokens"))
+    files = rows.groupBy("_file").agg(F.min(F.struct("doc_id")).alias("_lowest"), F.max("_file").alias("_name"), F.sum("n_tokens").alias("_tokens"), F.min("start_in_file").alias("_skipped"))
     before = F.sum("_tokens").over(Window.orderBy("_lowest", "_name").rowsBetween(Window.unboundedPreceding, -1))
-    files = files.select("_file", F.coalesce(before, F.lit(0)).alias("_before"))
+    files = files.select("_file", (F.coalesce(before, F.lit(0)) - F.col("_skipped")).alias("_before"))  # a task may write several files
     return rows.join(files, "_file").select("doc_id", (F.col("_before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids")
 
 

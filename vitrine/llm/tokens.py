@@ -3,13 +3,14 @@
 The tokenizers used here never join text across the start of white space, nor an ASCII letter and
 a punctuation mark after it, so a text's ids are those of the pieces between such places in a row. Each distinct piece is encoded once per Python
 worker and remembered, up to `REMEMBERED` pieces; the ids of a batch are then gathered with array
-arithmetic. Texts with white space outside ASCII are encoded whole.
+arithmetic. Texts with white space outside ASCII or with a special token's name are encoded whole.
 """
 
 from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +29,27 @@ def tokenizer_file(name: str) -> str:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, special_tokens: bool = True) -> Encoder:
     """The worker's encoder for a tokenizer file, with what it remembers."""
-    return Encoder(path)
+    return Encoder(path, special_tokens)
 
 
 class Encoder:
-    def __init__(self, path: str):
+    """Encodes texts; the names of special tokens in them are ordinary text unless `special_tokens` are wanted."""
+
+    def __init__(self, path: str, special_tokens: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_tokens
+        names = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "|".join([_OTHER_SPACE, *(f"(?i:{n})" for n in names if special_tokens)])
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Row offsets and the flat token ids (32-bit) of the texts; null counts as empty."""
-        offsets, pieces = _pieces(pc.fill_null(texts, ""))
+        offsets, pieces = _pieces(pc.fill_null(texts, ""), self.uncut)
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if not distinct:
@@ -74,8 +79,8 @@ class Encoder:
         return found
 
 
-def _pieces(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Row offsets and the flat pieces, cut before white space and between a letter and a mark."""
+def _pieces(texts: pa.Array, uncut: str) -> tuple[np.ndarray, pa.Array]:
+    """Row offsets and the flat pieces, cut before white space and between a letter and a mark, but for texts with `uncut`."""
     texts = pa.concat_arrays([texts.cast(pa.large_string())])
     _, rows, data = texts.buffers()
     rows = np.frombuffer(rows, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -85,7 +90,7 @@ def _pieces(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     space = _IS_SPACE[text]
     cut = np.zeros(len(space) + 1, bool)
     cut[1:-1] = (space[1:] & ~space[:-1]) | (_IS_LETTER[text[:-1]] & _IS_MARK[text[1:]])
-    whole = pc.match_substring_regex(texts, _OTHER_SPACE).to_numpy(zero_copy_only=False)
+    whole = pc.match_substring_regex(texts, uncut).to_numpy(zero_copy_only=False)
     for i in np.flatnonzero(whole):
         cut[rows[i] - rows[0] : rows[i + 1] - rows[0]] = False
     cut[rows - rows[0]] = True
