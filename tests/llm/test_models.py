@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import known_language
 from tests.llm.test_near_text import words_of
 from vitrine.llm import language, lattice, scoring
+from vitrine.llm.tokens import tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -133,6 +134,76 @@ def test_lattice_learns_the_pieces_of_words():
     assert after.later[after.pieces.index("th")] > after.later[after.pieces.index("t")]
 
 
+def test_lattice_learns_from_long_words_in_blocks(monkeypatch):
+    model = lattice.Lattice.even(["a", "ab", "ba", "aba"])
+    whole = model.expected(["ab" * 40, "ba" * 40, "abc"])
+    monkeypatch.setattr(lattice, "BLOCK", 16)
+    for counts, expected in zip(model.expected(["ab" * 40, "ba" * 40, "abc"]), whole):
+        assert counts == pytest.approx(expected)
+
+
+def spelled_by_hand(counts, first, later, stop):
+    """Chance of each word over all its segmentations, and how often each piece is expected in them."""
+    chances, starts, rests = {}, Counter(), Counter()
+    in_bytes = lambda piece: 1e-4 / 256 if len(piece) == 1 else 0
+    for word in counts:
+        ways = [(way, (first.get(way[0], 0) + in_bytes(way[0])) * math.prod(later.get(p, 0) + in_bytes(p) for p in way[1:])) for way in segmentations(word)]
+        total = sum(chance for _, chance in ways)
+        chances[word] = total * stop
+        for way, chance in ways:
+            starts[way[0]] += chance / total
+            for piece in way[1:]:
+                rests[piece] += chance / total
+    return chances, starts, rests
+
+
+@pytest.mark.parametrize("whole_words", [True, False])
+def test_scores_add_up_all_segmentations(spark, whole_words):
+    import sentencepiece
+
+    known = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    usable = [i for i in range(known.get_piece_size()) if not (known.is_byte(i) or known.is_control(i) or known.is_unknown(i))]
+    pieces = {known.id_to_piece(i).replace("▁", "") for i in usable} - {""}
+    learned, other = ["the cat and the hat", "that cat then", "one hat"], ["the cats", ""]
+    counts = Counter(" ".join(learned).split())
+    first, later, stop = dict.fromkeys(pieces, 1 / len(pieces)), dict.fromkeys(pieces, 0.5 / len(pieces)), 0.5
+    for _ in range(scoring.ROUNDS):
+        _, starts, rests = spelled_by_hand(counts, first, later, stop)
+        stop = starts.total() / (starts.total() + rests.total() + 1)
+        kept = [p for p in first if len(p) == 1 or starts[p] + rests[p] > 0.5]
+        sums = sum(starts[p] + 0.01 for p in kept), sum(rests[p] + 0.01 for p in kept)
+        first, later = {p: (starts[p] + 0.01) / sums[0] for p in kept}, {p: (rests[p] + 0.01) / sums[1] * (1 - stop) for p in kept}
+    spelled, _, _ = spelled_by_hand(counts | Counter(" ".join(other).split()), first, later, stop)
+    tokens, once, twice = counts.total() + len(learned), *(sum(n == k for n in counts.values()) for k in (1, 2))
+    discount = once / (once + 2 * twice)
+    if whole_words:
+        chance = {w: (max(0, counts[w] - discount) + (discount * len(counts) + 1) * p) / (tokens + 2) for w, p in spelled.items()}
+    else:
+        chance = {w: p * (counts.total() + 1) / (tokens + 2) for w, p in spelled.items()}
+    rows = list(enumerate(learned + other))
+    found = scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < len(learned), whole_words=whole_words).collect()
+    expected = {i: sum(math.log10(chance[w]) for w in text.split()) + math.log10((len(learned) + 1) / (tokens + 2)) for i, text in rows}
+    assert {r.doc_id: r.score for r in found} == pytest.approx(expected)
+
+
+def test_most_used_words_stay_within_their_number(spark, monkeypatch):
+    uses = spark.range(1, 1001).selectExpr("id AS key", "1000 DIV id AS uses")
+    assert scoring._most_used(uses).count() == 1000 and scoring._most_used(uses.limit(0)).count() == 0
+    monkeypatch.setattr(scoring, "FREQUENT", 50)
+    most = {r.key for r in scoring._most_used(uses).collect()}
+    assert 40 <= len(most) <= 50 and most == set(range(1, len(most) + 1))
+    monkeypatch.setattr(scoring, "FREQUENT", 0)
+    assert scoring._most_used(uses).count() == 0
+
+
+def test_kinds_beyond_their_number_share_a_model(spark):
+    rows = [(i, " ".join(["abc"[i % 3] * 4] * 6), "abc"[i % 3]) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    apart, shared = (dict(scoring.score_texts(docs, F.lit(True), "lang", kinds=n).select("doc_id", "score").collect()) for n in (3, 2))
+    assert apart[0] == pytest.approx(apart[1], abs=0.05) and shared[0] == pytest.approx(apart[0], abs=0.05)
+    assert shared[1] < apart[1] - 0.1
+
+
 def test_scores_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b", 1.0), (1, "a b", 1.0), (2, None, None), (3, "あ" * 50, None)], "doc_id long, text string, score double")
     assert sorted((r.doc_id, r.n_tokens, r.n_known) for r in scoring.score_texts(docs, F.col("doc_id") < 3).collect()) == [(1, 3, 3), (1, 3, 3), (2, 1, 1), (3, 2, 1)]

@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 
 BLOCK = 1 << 19  # cells of an array at a time
-PART = 512  # longer words are learned from in parts of so many characters
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = math.log(1e-4 / 256)  # any character can be spelled by its bytes
 
@@ -50,24 +49,37 @@ class Lattice:
         return out
 
     def expected(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """How often each piece is expected first in these words, and how often later; spelled bytes come last."""
+        """How often each piece is expected first in these words, and how often later; spelled bytes come last.
+
+        Long words are walked block by block: forward once, keeping what reaches each block, then backward.
+        """
         counts = np.zeros((2, len(self.pieces) + 1))
-        for own, codes in _same_length([w[i : i + PART] for w in words for i in range(0, len(w), PART)], self.longest):
-            size, slots = len(codes), min(self.longest, len(codes))
-            found, ways = self._ways(codes, 0, size, slots)
-            start = np.full((slots, len(own)), -np.inf)
-            start[-1] = 0
-            reach = _forward(ways, start)
-            after = np.full((size + slots, len(own)), -np.inf)
-            after[-1] = 0
-            for end in range(size - 1, -1, -1):
-                after[end : end + slots] = np.logaddexp(after[end : end + slots], ways[end] + after[end + slots])
-            starts = np.arange(size)[:, None] + np.arange(slots)
-            chance = np.exp(reach[starts] + ways + after[slots:, None] - reach[-1])
-            for end in range(slots):
-                counts[0] += np.bincount(found[end, slots - 1 - end], chance[end, slots - 1 - end], counts.shape[1])
-                chance[end, slots - 1 - end] = 0
-            counts[1] += np.bincount(found.ravel(), chance.ravel(), counts.shape[1])
+        for own, codes in _same_length(words, self.longest):
+            slots = min(self.longest, len(codes))
+            step = max(slots, BLOCK // (slots * len(own)))
+            edge = np.full((slots, len(own)), -np.inf)
+            edge[-1] = 0
+            after, reached = edge, []
+            for start in range(0, len(codes), step):
+                found, ways = self._ways(codes, start, min(len(codes), start + step), slots)
+                reach = _forward(ways, edge)
+                reached.append((start, edge))
+                edge = reach[-slots:]
+            total, last = reach[-1], start
+            for start, edge in reversed(reached):
+                if start != last:
+                    found, ways = self._ways(codes, start, start + step, slots)
+                    reach = _forward(ways, edge)
+                after = np.concatenate((np.full((len(ways), len(own)), -np.inf), after))
+                for end in range(len(ways) - 1, -1, -1):
+                    after[end : end + slots] = np.logaddexp(after[end : end + slots], ways[end] + after[end + slots])
+                starts = np.arange(len(ways))[:, None] + np.arange(slots)
+                chance = np.exp(reach[starts] + ways + after[slots:, None] - total)
+                for end in range(min(slots, len(ways)) if start == 0 else 0):
+                    counts[0] += np.bincount(found[end, slots - 1 - end], chance[end, slots - 1 - end], counts.shape[1])
+                    chance[end, slots - 1 - end] = 0
+                counts[1] += np.bincount(found.ravel(), chance.ravel(), counts.shape[1])
+                after = after[:slots]
         return counts[0], counts[1]
 
     def refitted(self, first: np.ndarray, later: np.ndarray) -> Lattice:

@@ -44,8 +44,10 @@ class Kind(NamedTuple):
     def discount(self) -> float:
         return min(0.95, max(0.1, self.once / (self.once + 2 * self.twice))) if self.once else 0.5
 
-    def word(self, count: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+    def word(self, count: np.ndarray, spelled: np.ndarray, whole_words: bool = True) -> np.ndarray:
         """log10 probability of words from their counts and the natural logs of their spelling."""
+        if not whole_words:
+            return (spelled + math.log((self.tokens - self.texts + 1) / (self.tokens + 2))) / math.log(10)
         share = math.log((self.discount * self.distinct + 1) / (self.tokens + 2))
         with np.errstate(divide="ignore"):
             itself = np.log(np.maximum(count - self.discount, 0) / (self.tokens + 2))
@@ -112,7 +114,22 @@ def _learn_lattices(words: DataFrame, kinds: int, vocabulary: str) -> list[Latti
     return lattices
 
 
-def score_texts(docs: DataFrame, learn, kind: str | None = None, vocabulary: str | None = None) -> DataFrame:
+def _most_used(weighed: DataFrame) -> DataFrame:
+    """The most used words, at most `FREQUENT`; any other word makes up less than two in `FREQUENT` of all uses.
+
+    They are those above a number of uses, which follows from how many words have about as many.
+    """
+    level = F.floor(F.log2("uses") * 8)
+    lowest, total = None, 0
+    for row in weighed.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # a few hundred levels at most
+        total += row["count"]
+        if total > FREQUENT:
+            break
+        lowest = row.level
+    return weighed.where(F.lit(False) if lowest is None else level >= lowest)
+
+
+def score_texts(docs: DataFrame, learn, kind: str | None = None, vocabulary: str | None = None, kinds: int = KINDS, whole_words: bool = True) -> DataFrame:
     """Log10 probability of each text under a model learned from the rows where the column `learn` is true.
 
     Returns doc_id, learned, n_tokens, n_known (tokens that training has), train_tokens, base_score (add-half
@@ -120,14 +137,15 @@ def score_texts(docs: DataFrame, learn, kind: str | None = None, vocabulary: str
     are left out, repeated rows are scored each, and an empty table gives an empty one.
 
     `kind` names a column, such as the language, that parts the training rows; it is not used to score.
-    The `KINDS` - 1 most common values (null is one) have models of their own, all other rows share one.
+    Each value (null is one) has a model of its own if there are at most `kinds`; otherwise the `kinds` - 1
+    most common ones do, and all other rows share one. With `whole_words` false, pieces alone spell all words.
 
-    All words of all texts are counted. The `FREQUENT` most common ones go to every task, so that no
+    All words of all texts are counted. The `FREQUENT` most used ones go to every task, so that no
     frequent word becomes a join key; the others are looked up by a join.
     """
     vocabulary = vocabulary or tokenizer_file("piece_bpe_32k.model")
     learn, value = F.coalesce(learn, F.lit(False)), F.col(kind).cast("string") if kind else F.lit(None).cast("string")
-    common = docs.where(learn).groupBy(value.alias("value")).count().orderBy(F.desc("count"), "value").limit(KINDS).collect()
+    common = docs.where(learn).groupBy(value.alias("value")).count().orderBy(F.desc("count"), "value").limit(kinds).collect()
     kinds, place = max(1, len(common)), F.lit(len(common[1:]))
     for k, row in enumerate(common[:-1]):
         place = F.when(value.eqNullSafe(F.lit(row.value)), k).otherwise(place)
@@ -135,7 +153,7 @@ def score_texts(docs: DataFrame, learn, kind: str | None = None, vocabulary: str
 
     found = texts.select("kind", "text").mapInArrow(_word_counter(kinds), "word string, kind int, n long").groupBy("word")
     counts = [f"n{k}" for k in range(kinds)]
-    words = stored(found.agg(*[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(n) for k, n in enumerate(counts)]), "word_counts")
+    words = stored(found.agg(F.sum("n").alias("uses"), *[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(n) for k, n in enumerate(counts)]), "word_counts")
     ends = {r.kind: r["count"] for r in texts.where("learn").groupBy("kind").count().collect()}
     sums = words.agg(F.count_if(sum(map(F.col, counts)) > 0), *[f(F.col(n)) for n in counts for f in (F.sum, lambda c: F.count_if(c > 0), lambda c: F.count_if(c == 1), lambda c: F.count_if(c == 2))]).first()
     totals = [Kind((sums[i] or 0) + ends.get(k, 0), sums[i + 1], ends.get(k, 0), sums[i + 2], sums[i + 3]) for k, i in enumerate(range(1, 4 * kinds, 4))]
@@ -153,12 +171,12 @@ def score_texts(docs: DataFrame, learn, kind: str | None = None, vocabulary: str
             own = batch["word"].to_pylist()
             by_kind = [batch[n].to_numpy() for n in counts]
             count = np.sum(by_kind, axis=0)
-            scores = [total.word(n, lattice.score(own)) for total, n, lattice in zip(totals, by_kind, lattices)]
+            scores = [total.word(n, lattice.score(own), whole_words) for total, n, lattice in zip(totals, by_kind, lattices)]
             keys = pd.util.hash_array(np.array(own, object), categorize=False).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(count), *map(pa.array, [(count > 0).astype(float), base(count), *scores])], ["key", "count", *columns])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), batch["uses"], *map(pa.array, [(count > 0).astype(float), base(count), *scores])], ["key", "uses", *columns])
 
-    weighed = stored(words.mapInArrow(weigh, f"key long, count long, {doubles}"), "word_scores")
-    frequent = weighed.orderBy(F.desc("count"), "key").limit(FREQUENT).toArrow().sort_by("key")
+    weighed = stored(words.mapInArrow(weigh, f"key long, uses long, {doubles}"), "word_scores")
+    frequent = _most_used(weighed).toArrow().sort_by("key")
     shared = docs.sparkSession.sparkContext.broadcast((frequent["key"].to_numpy(), np.column_stack([frequent[c].to_numpy() for c in columns])))
     end = [float(n_texts > 0), float(base(np.array(n_texts))), *[t.end() for t in totals]]
 
