@@ -75,17 +75,17 @@ class Warehouse:
     def create(self) -> Warehouse:
         for layer in LAYERS:
             db = self.database(layer)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self._folder(layer)}'")
-            for table in list_folders(self.spark, self._folder(layer)):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.folder(layer)}'")
+            for table in list_folders(self.spark, self.folder(layer)):
                 if self.stored(layer, table).exists():
                     self._publish(layer, table)
         return self
 
-    def _folder(self, layer: str) -> str:
+    def folder(self, layer: str) -> str:
         return f"{self.root.rstrip('/')}/{self.database(layer)}.db"
 
     def stored(self, layer: str, table: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self._folder(layer)}/{table}")
+        return StoredTable(self.spark, f"{self.folder(layer)}/{table}")
 
     def _publish(self, layer: str, table: str) -> None:
         location = self.stored(layer, table).location()
