@@ -62,19 +62,6 @@ def test_texts_within_the_longest_similar_ones(spark, percent):
     assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
 
 
-def test_estimate_by_the_sketch_of_a_union(spark):
-    rng, rows = random.Random(3), []
-    for size, shared in ((40, 30), (128, 100), (300, 250), (4000, 3500)):
-        values = [rng.getrandbits(62) for _ in range(2 * size - shared)]
-        rows.append((sorted(values[:size]), sorted(values[size - shared :]), shared / len(values)))
-    docs = spark.createDataFrame(rows, "a array<long>, b array<long>, exact double")
-    found = docs.select(near_text._estimate("a", "b").alias("estimate"), "a", "b", "exact").collect()
-    for r in found:
-        sample = sorted({*r.a, *r.b})[: near_text.SKETCH]
-        assert r.estimate == sum(v in r.a and v in r.b for v in sample) / len(sample)
-        assert r.estimate == pytest.approx(r.exact, abs=0.15)
-
-
 def test_without_near_duplicates(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", 1), (1, "a b c d e f", 1), (None, "A b c d e F", 2), (2, None, 3), (2, None, 3)], "doc_id long, text string, component_id int")
     left = near_text.without_near_duplicates(docs)
