@@ -166,10 +166,30 @@ def _pairs(index: DataFrame, sizes: DataFrame, connected: DataFrame, similarity:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets overlap by `percent` or more."""
+    """The pairs (a, b) whose whole sets overlap by `percent` or more.
+
+    The smallest values of both sets together are a sample of their union. Pairs that it shows to be less similar,
+    by more than `SPREAD` standard deviations, are spared the comparison of whole sets.
+    """
     pairs = pairs.join(sets.withColumnsRenamed({"id": "a", "whole": "_a"}), "a").join(sets.withColumnsRenamed({"id": "b", "whole": "_b"}), "b")
     shared = F.size(F.array_intersect("_a", "_b"))
-    return stored(pairs.where(100 * shared >= percent * (F.size("_a") + F.size("_b") - shared)).select("a", "b"), "near_links")
+    similar = 100 * shared >= percent * (F.size("_a") + F.size("_b") - shared)
+    return stored(pairs.where(F.when(_estimate("_a", "_b") >= _lowest_estimate(percent / 100), similar)).select("a", "b"), "near_links")
+
+
+def _estimate(a: str, b: str) -> Column:
+    """Similarity of two sorted sets by the sketch of their union: the part of its values that both sets have."""
+    a, b = F.slice(a, 1, SKETCH), F.slice(b, 1, SKETCH)
+    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
+    return F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
+
+
+def _lowest_estimate(similarity: float) -> float:
+    """What the sketch of a union shows at least of sets that are similar enough.
+
+    A union smaller than a sketch is known whole, and its estimate is exact.
+    """
+    return similarity - SPREAD * (similarity * (1 - similarity) / SKETCH) ** 0.5
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
