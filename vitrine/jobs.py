@@ -369,7 +369,7 @@ def sales_corrected(spark, root):
 def build_conformed_sales(spark, root):
     """Store the sales table that analysts start from, and return it."""
     products = dimensions.latest_by_key(dimensions.with_arrival(_products(spark, root)), "id_produto", PRODUCT_COLUMNS)
-    df = canonical.conformed_sales(sales_corrected(spark, root), products, customer_history_versions(spark, root))
+    df = canonical.conformed_sales(sales_corrected(spark, root), products, customer_history_versions(spark, root), _sales(spark, root))
     return _store(spark, root, "silver", "vendas_conformadas", df, df.columns)
 
 

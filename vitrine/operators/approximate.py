@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.plans.hot_keys import left_join_spread
 from vitrine.plans.ranking import rank_within_groups
 from vitrine.sources.storage import shared_root, stored
 
@@ -41,7 +42,8 @@ def approx_revenue_percentiles_by_category(
     Rank error is at most count/accuracy, so the default keeps it well within 1% of rows.
     """
     rows = silver.where(F.col("receita_total").isNotNull()).select("id_produto", "receita_total")
-    joined = rows.join(products.select("id_produto", "categoria"), "id_produto", "inner")
+    catalogue = products.select(F.col("id_produto").alias("_produto"), "categoria")
+    joined = left_join_spread(rows, "id_produto", catalogue, "_produto").where("_produto is not null")
     q = F.percentile_approx("receita_total", [0.5, 0.9, 0.99], accuracy)
     per = joined.groupBy("categoria").agg(F.count("receita_total").alias("linhas"), q.alias("_q"))
     return per.select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.money import raw_revenue, round_money
+from vitrine.plans.hot_keys import left_join_spread
 from vitrine.schemas import RAW_SCHEMAS, SALES
 
 
@@ -115,21 +116,25 @@ QUARANTINE_REASONS = (
 )
 
 
+def _unknown(sales: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
+    """Ids that sales have and the dimension lacks, in column `name`."""
+    return sales.where(F.col(key).isNotNull()).select(key).distinct().join(dimension.select(key), key, "left_anti").select(F.col(key).alias(name))
+
+
 def classify_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every sale row with `motivos`: the list of reasons it is unusable, empty when usable."""
-    cust = customers.select(F.col("id_cliente").alias("_c")).distinct().withColumn("_cust_ok", F.lit(True))
-    prod = products.select(F.col("id_produto").alias("_p")).distinct().withColumn("_prod_ok", F.lit(True))
-    joined = (
-        sales.select(*SALES.fieldNames())
-        .join(cust, F.col("id_cliente") == F.col("_c"), "left")
-        .join(prod, F.col("id_produto") == F.col("_p"), "left")
-    )
+    """Every sale row with `motivos`: the list of reasons it is unusable, empty when usable.
+
+    Distinct ids are looked up in the dimensions, and only the few unknown ones are sent back to the sales.
+    """
+    rows = sales.select(*SALES.fieldNames())
+    joined = left_join_spread(rows, "id_cliente", _unknown(sales, customers, "id_cliente", "_c"), "_c", counted=rows)
+    joined = left_join_spread(joined, "id_produto", _unknown(sales, products, "id_produto", "_p"), "_p", counted=rows)
     checks = [
         F.col("data_venda").isNull(),
         F.col("quantidade").isNull() | (F.col("quantidade") <= 0),
         F.col("preco_unitario").isNull() | (F.col("preco_unitario") < 0),
-        F.col("_cust_ok").isNull(),
-        F.col("_prod_ok").isNull(),
+        F.col("id_cliente").isNull() | F.col("_c").isNotNull(),
+        F.col("id_produto").isNull() | F.col("_p").isNotNull(),
     ]
     reasons = F.array_compact(F.array(*[F.when(c, F.lit(r)) for c, r in zip(checks, QUARANTINE_REASONS)]))
     return joined.select(*SALES.fieldNames(), reasons.alias("motivos"))
