@@ -26,6 +26,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.plans.distinct import group_with_distinct
 from vitrine.sources.storage import shared_root
 
 CHURN_FEATURES = ("recencia_dias", "frequencia", "log_valor", "antiguidade_dias", "dias_ativos", "log_ticket")
@@ -44,13 +45,12 @@ def _last_sale_date(silver: DataFrame) -> date | None:
 def buyer_features(silver: DataFrame, as_of: date) -> DataFrame:
     """Per buyer, from sales on or before `as_of`: recency, frequency, value, tenure, active days."""
     past = silver.where(F.col("id_cliente").isNotNull() & (F.col("data_venda_date") <= F.lit(as_of)))
-    per = past.groupBy("id_cliente").agg(
+    measures = [
         F.max("data_venda_date").alias("_ultima"),
         F.min("data_venda_date").alias("_primeira"),
-        F.count_distinct("id_venda").alias("frequencia"),
         F.coalesce(F.sum("receita_total"), F.lit(0)).cast("double").alias("valor"),
-        F.count_distinct("data_venda_date").alias("dias_ativos"),
-    )
+    ]
+    per = group_with_distinct(past, ["id_cliente"], measures, {"frequencia": "id_venda", "dias_ativos": "data_venda_date"})
     return per.select(
         "id_cliente",
         F.datediff(F.lit(as_of), "_ultima").cast("double").alias("recencia_dias"),
