@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
-from vitrine.operators import layers, marts, questions
+from vitrine.operators import layers, marts, models, quality, questions
 from vitrine.sources.lake import read_raw_table
 
 
@@ -43,3 +44,15 @@ def test_marts_have_no_python_and_no_single_partition_window_over_buyers(spark,
     # The only unpartitioned window in the segmentation plan runs over one row per partition.
     segments_plan = _plan(marts.customer_segments(silver, customers))
     assert "row_number()" not in segments_plan
+
+
+def test_distinct_counts_do_not_copy_the_sales(spark, data_root):
+    sales = read_raw_table(spark, os.path.join(data_root, "sf0.01"), "vendas")
+    silver = layers.silver_sales(sales)
+    for df in (marts.hourly_measures(silver), marts.sales_year_to_date(silver), models.buyer_features(silver, date(2025, 1, 1))):
+        assert "Expand" not in _plan(df)
+
+
+def test_column_profile_reads_one_column_for_its_distinct_values(spark, data_root):
+    sales = read_raw_table(spark, os.path.join(data_root, "sf0.01"), "vendas")
+    assert "ReadSchema: struct<id_produto:bigint>" in _plan(quality.column_profile({"vendas": sales}))

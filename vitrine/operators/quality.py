@@ -11,6 +11,8 @@ allows, so the walk-in account's share of the sales never lands in one join task
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,14 +150,16 @@ def split_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     return clean, quarantined
 
 
+# Values that differ just when their texts do.
+_EXACT_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
+
+
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values and extremes (as text) of every column of every table.
 
-    Per table, one pass computes row, non-null, min and max for all columns at once. A
-    second pass counts distinct values from a long (column, value text) table: each map
-    task de-duplicates its pairs before the shuffle, so it never multiplies the aggregation
-    buffers by the number of columns the way one wide distinct aggregation would. The text
-    form is exact for every declared type (integers, decimals at fixed scale, text, times).
+    Per table, one pass computes row, non-null, min and max for all columns at once. Distinct
+    values are counted column by column, each by a pass that reads this column alone: a task then holds
+    the values of one column at a time. Types outside `_EXACT_TYPES` count by their text.
     """
     out = None
     for name, df in tables.items():
@@ -182,10 +186,9 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
                 )
             ).alias("p"),
         ).select("_linhas", "p.*")
-        values = df.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).cast("string").alias("v")) for c in cols])).alias("p")
-        ).select("p.coluna", "p.v")
-        distinct = values.groupBy("coluna").agg(F.count_distinct("v").alias("distintos"))
+        values = {f.name: F.col(f.name) if isinstance(f.dataType, _EXACT_TYPES) else F.col(f.name).cast("string") for f in df.schema.fields}
+        counts = [df.agg(F.count_distinct(value).alias("distintos")).select(F.lit(c).alias("coluna"), "distintos") for c, value in values.items()]
+        distinct = reduce(DataFrame.unionByName, counts)
         rows = per_column.join(distinct, "coluna", "left").select(
             F.lit(name).alias("tabela"),
             "coluna",
