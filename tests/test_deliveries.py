@@ -8,6 +8,7 @@ from decimal import Decimal
 from vitrine.operators.canonical import conformed_sales
 from vitrine.plans.tables import StoredTable
 from vitrine.schemas import COMPETITOR_PRICES, PRODUCTS, SALES
+from vitrine.sources import json_sales
 from vitrine.sources.json_sales import ingest_json_sales
 from vitrine.streaming.price_alerts import alerts, undercut_alerts
 
@@ -77,3 +78,19 @@ def test_state_is_that_of_the_sale(spark):
     assert [r.uf for r in rows] == [None, "SP", "RJ", None, None]
     assert [r.categoria for r in rows] == ["casa", None, None, None, None]
     assert {(r.canal, r.receita) for r in rows} == {("loja_fisica", Decimal("2.02"))}
+
+
+def test_good_json_lines_are_not_stored_twice(spark, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(json_sales, "stored", lambda df, purpose: kept.append(df) or df)
+    with open(f"{scratch}/sales.json", "w", encoding="utf-8", newline="") as file:
+        file.write("\n".join(GOOD + DAMAGED) + "\n")
+    ingest_json_sales(spark, f"{scratch}/sales.json", StoredTable(spark, f"{scratch}/t"), StoredTable(spark, f"{scratch}/q"))
+    assert [r.value for r in kept[0].where("_good").collect()] == [None] * len(GOOD)
+
+
+def test_joins_of_conformed_sales_carry_only_what_is_returned(spark):
+    sales, products = spark.createDataFrame([], SALES), spark.createDataFrame([], PRODUCTS)
+    history = spark.createDataFrame([], "id_cliente long, estado string, valido_desde timestamp_ntz, valido_ate timestamp_ntz")
+    found = conformed_sales(sales, products, history)
+    assert "faixa_preco" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -46,6 +46,7 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
 
 def ingest_json_sales(spark: SparkSession, path: str, table: StoredTable, quarantine: StoredTable) -> None:
     """Replace `table` with the sales in the JSON lines below `path`, and `quarantine` with damaged lines as they came."""
-    parsed = stored(parse_sales_lines(spark.read.text(path, lineSep="\n")), "json_sales")
+    lines = parse_sales_lines(spark.read.text(path, lineSep="\n"))
+    parsed = stored(lines.withColumn("value", F.when(~F.col("_good"), F.col("value"))), "json_sales")  # a good line is kept as its fields
     quarantine.replace(parsed.where("not _good").select("value"))
     table.replace(parsed.where("_good").select(*SALES.fieldNames()))
