@@ -130,3 +130,11 @@ def test_similar_products_guarantees_against_exact_jaccard(spark):
                 assert (a, b) not in got, (a, b, j)
             if (a, b) in got:
                 assert abs(got[(a, b)] - j) <= 0.1, (a, b, j, got[(a, b)])
+
+
+def test_products_with_few_common_buyers_are_not_compared_in_full(spark):
+    # Made-up first buyers of products with 10 buyers each: 1 and 2 share all five, 3 shares one with both.
+    first = {1: range(5), 2: range(5), 3: [4, 5, 6, 7, 8]}
+    rows = [(p, 10, b, place) for p, buyers in first.items() for place, b in enumerate(buyers, 1)]
+    leading = spark.createDataFrame(rows, "id_produto long, _n long, id_cliente long, _rank long")
+    assert [tuple(r) for r in approximate._candidates(leading, 60).collect()] == [(1, 2, 10, 10)]

@@ -16,7 +16,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,13 +114,33 @@ def approx_top_products(sales: DataFrame, share: float = 0.01, slack: float = 0.
     return found.select("id_produto", F.col("estimate").alias("unidades_aprox"))
 
 
+def _may_share(percent: int) -> Column:
+    """Whether two sets of _a and _b buyers, of whose first ones they share _met, can still be similar enough.
+
+    Both sets have the same order, so other shared buyers come after the last one that they met at, in places _i and _j,
+    and not among the first of both.
+    """
+    rest = F.greatest(*[F.ceil(F.col(n) * percent / 100 - 1e-9) - 1 for n in ("_a", "_b")])
+    most = F.col("_met") + F.least(F.col("_a") - F.col("_i"), F.col("_b") - F.col("_j"), rest)
+    return (100 + percent) * most >= percent * (F.col("_a") + F.col("_b"))
+
+
+def _candidates(leading: DataFrame, percent: int) -> DataFrame:
+    """Pairs of products that share some of their first buyers, and enough of them to be similar: id_a, id_b and sizes _a, _b."""
+    a, b = leading.alias("a"), leading.alias("b")
+    near = (F.col("a.id_produto") < F.col("b.id_produto")) & (100 * F.least("a._n", "b._n") >= percent * F.greatest("a._n", "b._n"))
+    met = a.join(b, (F.col("a.id_cliente") == F.col("b.id_cliente")) & near)
+    pairs = met.groupBy(F.col("a.id_produto").alias("id_a"), F.col("b.id_produto").alias("id_b"), F.col("a._n").alias("_a"), F.col("b._n").alias("_b"))
+    return pairs.agg(F.count("*").alias("_met"), F.max("a._rank").alias("_i"), F.max("b._rank").alias("_j")).where(_may_share(percent)).select("id_a", "id_b", "_a", "_b")
+
+
 def similar_products_approx(sales: DataFrame, min_buyers: int = 5, percent: int = 60) -> DataFrame:
     """Pairs of products whose buyer sets have a Jaccard similarity of at least `percent`.
 
     Each product's buyers are ordered from the rarest to the most common over all products. Two sets that
     similar share a buyer among the first few of both, so only products meeting there are compared, and
-    a buyer of nearly everything, like the walk-in account, brings no products together. The similarity
-    of those candidates is exact.
+    a buyer of nearly everything, like the walk-in account, brings no products together. Of these, only pairs
+    whose further buyers could still make them similar are compared in full, and their similarity is exact.
     """
     members = sales.where("id_cliente is not null and id_produto is not null").select("id_produto", "id_cliente").distinct()
     sizes = members.groupBy("id_produto").agg(F.count("*").alias("_n")).where(F.col("_n") >= min_buyers)
@@ -129,10 +149,7 @@ def similar_products_approx(sales: DataFrame, min_buyers: int = 5, percent: int
     ordered = members.join(breadth, "id_cliente").withColumn("_order", F.struct("_produtos", "id_cliente"))
     first = F.col("_n") - F.ceil(F.col("_n") * percent / 100 - 1e-9) + 1
     leading = stored(rank_within_groups(ordered, ["id_produto"], "_order", descending=False, name="_rank").where(F.col("_rank") <= first), "rare_buyers")
-    a, b = leading.alias("a"), leading.alias("b")
-    near = (F.col("a.id_produto") < F.col("b.id_produto")) & (100 * F.least("a._n", "b._n") >= percent * F.greatest("a._n", "b._n"))
-    pairs = a.join(b, (F.col("a.id_cliente") == F.col("b.id_cliente")) & near)
-    pairs = pairs.select(F.col("a.id_produto").alias("id_a"), F.col("b.id_produto").alias("id_b"), F.col("a._n").alias("_a"), F.col("b._n").alias("_b")).distinct()
+    pairs = _candidates(leading, percent)
     left = pairs.join(members.select(F.col("id_produto").alias("id_a"), "id_cliente"), "id_a")
     shared = left.join(members.select(F.col("id_produto").alias("id_b"), "id_cliente"), ["id_b", "id_cliente"])
     counted = shared.groupBy("id_a", "id_b", "_a", "_b").agg(F.count("*").alias("_both"))
