@@ -72,3 +72,19 @@ def test_repeated_run_completes_a_stopped_one(spark, scratch, monkeypatch, write
     erasure.erase_inactive_customers(w)
     assert _ids_on_storage(scratch) == {3, 4, 6, 7}
     assert w.table("raw", "vendas").count() == 8 and w.table("raw", "clientes").count() == 3
+
+
+def test_inactive_customers_are_found_once(spark, scratch, monkeypatch):
+    w = _warehouse(spark, scratch, "once_")
+    write, held = wh.Warehouse.write, []
+    kept = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = kept()
+
+    def watched(self, df, layer, table, *args):
+        held.append((layer, kept() - before))
+        return write(self, df, layer, table, *args)
+
+    monkeypatch.setattr(wh.Warehouse, "write", watched)
+    erasure.erase_inactive_customers(w)
+    assert {n for layer, n in held if layer == "raw"} == {1} and {n for layer, n in held if layer != "raw"} == {0}
+    assert kept() == before

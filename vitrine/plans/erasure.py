@@ -66,17 +66,20 @@ def erase_inactive_customers(warehouse: Warehouse, days: int = 730, vip=10000, t
     tables = ["vendas", *feeds, "clientes"]
     before = {name: rows(name).count() for name in tables}
     unnamed = sales.where("id_cliente IS NULL").count()
-    gone = inactive_customers(customers, sales, days)
-
-    blank = {c: F.when(F.col("ultima_atividade").isNull(), F.col(c)) for c in customers.columns if c not in ("id_cliente", "data_cadastro", ARRIVAL)}
-    blank["data_cadastro"] = F.coalesce("ultima_atividade", "data_cadastro")
-    rewrite("clientes", customers.join(gone, "id_cliente", "left").withColumns(blank).select(customers.columns))
-    kept_id = F.when(F.col("ultima_atividade").isNull(), F.col("id_cliente"))
-    rewrite("vendas", sales.join(gone, "id_cliente", "left").withColumn("id_cliente", kept_id).select(sales.columns))
-    for name in feeds:
-        feed = rows(name)
-        rewrite(name, feed.join(gone, "id_cliente", "left_anti").select(feed.columns))
-    rewrite("clientes", customers.join(gone, "id_cliente", "left_anti").select(customers.columns))
+    gone = inactive_customers(customers, sales, days).persist()
+    try:
+        gone.count()  # now its size is known, and a short list goes to the sales, not the sales to it
+        blank = {c: F.when(F.col("ultima_atividade").isNull(), F.col(c)) for c in customers.columns if c not in ("id_cliente", "data_cadastro", ARRIVAL)}
+        blank["data_cadastro"] = F.coalesce("ultima_atividade", "data_cadastro")
+        rewrite("clientes", customers.join(gone, "id_cliente", "left").withColumns(blank).select(customers.columns))
+        kept_id = F.when(F.col("ultima_atividade").isNull(), F.col("id_cliente"))
+        rewrite("vendas", sales.join(gone, "id_cliente", "left").withColumn("id_cliente", kept_id).select(sales.columns))
+        for name in feeds:
+            feed = rows(name)
+            rewrite(name, feed.join(gone, "id_cliente", "left_anti").select(feed.columns))
+        rewrite("clientes", customers.join(gone, "id_cliente", "left_anti").select(customers.columns))
+    finally:
+        gone.unpersist()
 
     refresh_warehouse(warehouse, vip, top_tier)
     for layer, name in _stored_tables(warehouse):
