@@ -6,6 +6,7 @@ import os
 from datetime import date
 
 from vitrine.operators import layers, marts, models, quality, questions
+from vitrine.plans import hourly_merge
 from vitrine.sources.lake import read_raw_table
 
 
@@ -56,3 +57,24 @@ def test_distinct_counts_do_not_copy_the_sales(spark, data_root):
 def test_column_profile_reads_one_column_for_its_distinct_values(spark, data_root):
     sales = read_raw_table(spark, os.path.join(data_root, "sf0.01"), "vendas")
     assert "ReadSchema: struct<id_produto:bigint>" in _plan(quality.column_profile({"vendas": sales}))
+
+
+def test_storing_silver_sales_moves_only_what_the_rest_follows_from(spark, data_root):
+    silver = layers.silver_sales(read_raw_table(spark, os.path.join(data_root, "sf0.001"), "vendas"))
+    arranged = layers.by_month(silver)
+    after, moved = _plan(arranged).split("Exchange", 1)
+    assert "faixa_preco" in after and "faixa_preco" not in moved and "receita_total" not in moved
+    assert arranged.schema == silver.schema
+    assert sorted(arranged.collect(), key=repr) == sorted(silver.collect(), key=repr)
+
+
+def test_merged_hours_select_sales_without_moving_them(spark, data_root, scratch, monkeypatch):
+    plans = []
+    monkeypatch.setattr(hourly_merge, "hourly_measures", lambda rows: plans.append(_plan(rows)) or marts.hourly_measures(rows))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # nothing is small enough by itself
+    try:
+        silver = layers.silver_sales(read_raw_table(spark, os.path.join(data_root, "sf0.001"), "vendas"))
+        hourly_merge.merge_hourly_batch(spark, silver, "first", f"{scratch}/silver", f"{scratch}/hourly")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
