@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from vitrine.operators import layers, marts, models, quality, questions
-from vitrine.plans import hourly_merge
+from vitrine.plans import distinct, hourly_merge
 from vitrine.sources.lake import read_raw_table
 
 
@@ -78,3 +80,11 @@ def test_merged_hours_select_sales_without_moving_them(spark, data_root, scratch
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
+def test_distinct_counts_spread_over_more_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(distinct, "TASK_ROWS", 10)
+    rows = spark.createDataFrame([(k, v) for k in (1, 2, None) for v in [*range(100), 5, None]], "k int, v int")
+    found = distinct.group_with_distinct(rows, ["k"], [F.count("*").alias("n")], {"d": "v"}, expected=306)
+    assert "31), REPARTITION_BY_NUM" in _plan(found)
+    assert sorted(found.collect(), key=repr) == sorted([(1, 102, 100), (2, 102, 100), (None, 102, 100)], key=repr)

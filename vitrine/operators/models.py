@@ -42,15 +42,18 @@ def _last_sale_date(silver: DataFrame) -> date | None:
     return silver.agg(F.max("data_venda_date")).first()[0]
 
 
-def buyer_features(silver: DataFrame, as_of: date) -> DataFrame:
-    """Per buyer, from sales on or before `as_of`: recency, frequency, value, tenure, active days."""
+def buyer_features(silver: DataFrame, as_of: date, sales: int | None = None) -> DataFrame:
+    """Per buyer, from sales on or before `as_of`: recency, frequency, value, tenure, active days.
+
+    `sales`, about how many there are, keeps the memory of each task within bounds.
+    """
     past = silver.where(F.col("id_cliente").isNotNull() & (F.col("data_venda_date") <= F.lit(as_of)))
     measures = [
         F.max("data_venda_date").alias("_ultima"),
         F.min("data_venda_date").alias("_primeira"),
         F.coalesce(F.sum("receita_total"), F.lit(0)).cast("double").alias("valor"),
     ]
-    per = group_with_distinct(past, ["id_cliente"], measures, {"frequencia": "id_venda", "dias_ativos": "data_venda_date"})
+    per = group_with_distinct(past, ["id_cliente"], measures, {"frequencia": "id_venda", "dias_ativos": "data_venda_date"}, sales)
     return per.select(
         "id_cliente",
         F.datediff(F.lit(as_of), "_ultima").cast("double").alias("recencia_dias"),
@@ -114,10 +117,10 @@ def customer_clusters(silver: DataFrame, k: int = 4, seed: int = 7, max_iter: in
 
     The relabelling window runs over the k cluster rows only.
     """
-    last = _last_sale_date(silver)
+    last, sales = silver.agg(F.max("data_venda_date"), F.count("*")).first()
     if last is None:
         return silver.sparkSession.createDataFrame([], "id_cliente bigint, recencia_dias double, frequencia double, valor double, cluster int")
-    feats = _fixed(buyer_features(silver, last)).select(
+    feats = _fixed(buyer_features(silver, last, sales)).select(
         "id_cliente",
         "recencia_dias",
         "frequencia",
