@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -88,3 +89,10 @@ def test_distinct_counts_spread_over_more_tasks_as_rows_grow(spark, monkeypatch)
     found = distinct.group_with_distinct(rows, ["k"], [F.count("*").alias("n")], {"d": "v"}, expected=306)
     assert "31), REPARTITION_BY_NUM" in _plan(found)
     assert sorted(found.collect(), key=repr) == sorted([(1, 102, 100), (2, 102, 100), (None, 102, 100)], key=repr)
+
+
+def test_segments_count_sales_apart_from_the_sums(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    silver = layers.silver_sales(read_raw_table(spark, root, "vendas"))
+    plan = _plan(marts.customer_segments(silver, read_raw_table(spark, root, "clientes"), ranked=False))
+    assert re.search(r"keys=\[[^]]*id_venda", plan) and not re.search(r"keys=\[[^]]*id_venda[^]]*\], functions=\[\w*sum", plan)
