@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import layers, marts
 from vitrine.operators.models import customer_churn_model
+from vitrine.plans import distinct
 from vitrine.plans import warehouse as wh
 from vitrine.sources.lake import list_lake_files, read_raw_table
 
@@ -118,6 +119,20 @@ def test_refresh_of_one_layer(spark, data_root, scratch):
         wh.refresh_layer(w, "copper")
 
 
+def test_marts_compare_only_repeated_sale_ids(spark):
+    # Made up for the test: ids repeated within and across hours, months and buyers, and null ids.
+    rows = [(i, 1 + i % 3, 1 + i % 2) for i in range(20)] + [(1, 1, 1), (1, 2, 2), (1, 2, 2), (2, 3, 1), (None, 1, 1), (None, 1, 1), (3, None, 1), (3, None, 1)]
+    made = spark.createDataFrame(rows, "id_venda long, id_cliente long, m int")
+    day = F.when(F.col("id_venda") == 4, None).otherwise(F.make_date(F.lit(2024), "m", F.lit(1)))
+    silver = made.select("id_venda", "id_cliente", day.alias("data_venda_date"), F.col("m").alias("hora_venda"), F.year(day).alias("ano_venda"), F.month(day).alias("mes_venda"), F.lit(2).alias("quantidade"), F.lit("1.50").cast("decimal(21,2)").alias("receita_total"))
+    customers = spark.createDataFrame([(1, "A", "SP")], "id_cliente long, nome_cliente string, estado string")
+    repeated = distinct.repeated(silver.select(*marts.COUNTED), "id_venda")
+    assert sorted({r.id_venda for r in repeated.collect()}) == [1, 2, 3]
+    for build in (marts.hourly_measures, marts.sales_year_to_date, lambda s, **more: marts.customer_segments(s, customers, **more)):
+        lean, plain = build(silver, repeated=repeated), build(silver)
+        assert lean.columns == plain.columns and sorted(lean.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
 def test_refreshes_at_once_leave_one_copy(spark, data_root, scratch):
     w = _warehouse(spark, scratch, "busy_")
     wh.ingest_lake_tables(w, os.path.join(data_root, "sf0.001"))
